@@ -42,20 +42,27 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     clean = _clean(F.col("line"))
     fields = F.transform(F.split(clean, SPLIT_OUTSIDE_QUOTES, -1),
                          lambda f: F.nullif(F.regexp_replace(f, '^"(.*)"$', "$1"), F.lit("")))
-    staged = lines.select("file_name", "line_no", "line", clean.alias("__clean"), fields.alias("__f"))
+    # The split runs once per line inside a generator: filters and projections above it
+    # read its output instead of re-evaluating the regular expression for every field.
+    staged = lines.select("file_name", "line_no", "line", F.inline(F.array(F.struct(
+        clean.alias("__clean"), fields.alias("__f")))))
     f = F.col("__f")
-    ts_ok = [f[i].isNull() | _valid_timestamp(f[i]) for i in range(3, N_FIELDS)]
+
+    def field(i):
+        return F.get(f, i)
+
+    ts_ok = [field(i).isNull() | _valid_timestamp(field(i)) for i in range(3, N_FIELDS)]
     all_ts_ok = ts_ok[0]
     for c in ts_ok[1:]:
         all_ts_ok = all_ts_ok & c
     reason = (F.when(F.size(f) != N_FIELDS, F.lit("field_count"))
-              .when(f[0].isNull(), F.lit("missing_key"))
+              .when(field(0).isNull(), F.lit("missing_key"))
               .when(~all_ts_ok, F.lit("bad_timestamp")))
     kind = (F.when(F.trim(F.col("__clean")) == "", F.lit("blank"))
             .when(F.col("__clean") == ORDER_CSV_HEADER, F.lit("header"))
             .when(reason.isNull(), F.lit("good"))
             .otherwise(F.lit("bad")))
-    typed = [f[i].alias(c) if i < 3 else f[i].try_cast("timestamp_ntz").alias(c)
+    typed = [field(i).alias(c) if i < 3 else field(i).try_cast("timestamp_ntz").alias(c)
              for i, c in enumerate(ORDER_COLUMNS)]
     return staged.select("file_name", "line_no", "line", kind.alias("kind"), reason.alias("reason"), *typed)
 
