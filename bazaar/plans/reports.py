@@ -103,3 +103,24 @@ def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per state."""
     s = _silver(spark, folder)
     return approximate.approx_delivery_quantiles(s["stg_orders"], s["stg_customers"])
+
+
+def address_history_scd(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's address versions with validity periods."""
+    from bazaar.operators import history
+    s = _silver(spark, folder)
+    return history.address_history(s["stg_customers"], s["stg_orders"])
+
+
+def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out orders scored for late delivery by a model trained on the rest."""
+    from bazaar.operators import learning
+    s = _silver(spark, folder)
+    return learning.delivery_delay_model(s["stg_orders"], s["stg_customers"], s["stg_payments"])
+
+
+def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out first-time buyers scored for ordering again by a model trained on the rest."""
+    from bazaar.operators import learning
+    s = _silver(spark, folder)
+    return learning.repeat_purchase_model(s["stg_orders"], s["stg_customers"], s["stg_payments"])
