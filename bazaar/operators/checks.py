@@ -18,6 +18,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from bazaar.operators.profiling import orphan_rows
+
 
 def check_not_null(df: DataFrame, column: str, keep=()) -> DataFrame:
     """Rows where ``column`` is NULL, copies each reported, with the ``keep`` columns."""
@@ -54,13 +56,11 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field_n
                        keep=()) -> DataFrame:
     """Child rows whose non-NULL key matches no parent key; NULL keys pass.
 
-    An anti join; with adaptive execution a child key holding many rows is
-    split across tasks on the streamed side.
+    Orphan keys are found on distinct child keys first, then the child rows
+    behind them are picked with a semi join (see ``profiling.orphan_rows``).
     """
-    parent_keys = parent.select(F.col(field_name).alias("__parent_key"))
-    return (child.where(F.col(column).isNotNull())
-            .join(parent_keys, F.col(column) == F.col("__parent_key"), "left_anti")
-            .select(*(keep or child.columns)))
+    rows = orphan_rows(child, parent, column, field_name, include_null_keys=False)
+    return rows.select(*(keep or child.columns))
 
 
 def _in_range(column: str, lo=None, hi=None, inclusive: bool = True) -> Column:

@@ -125,14 +125,31 @@ def repeated_keys(df: DataFrame, keys, count_col: str = "n_rows") -> DataFrame:
             .where(F.col(count_col) > 1).orderBy(F.desc(count_col)))
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, key: str, parent_key: str = None) -> DataFrame:
-    """Child rows whose key is NULL or matches no parent key (anti join keeping NULL keys).
+def orphan_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str = None) -> DataFrame:
+    """Distinct non-NULL child keys (column ``__key``) that match no parent key.
 
-    The anti join is on a null-safe equality, so a NULL child key never finds
-    a partner and is reported.
+    The child is reduced to distinct keys first (partial aggregation), so a key
+    holding a large share of child rows is shuffled as one row per partition.
     """
-    pk = parent.select(F.col(parent_key or key).alias("__pk")).where(F.col("__pk").isNotNull())
-    return child.join(pk, F.col(key) == F.col("__pk"), "left_anti")
+    keys = child.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    parents = parent.select(F.col(parent_key or key).alias("__key"))
+    return keys.join(parents, "__key", "left_anti")
+
+
+def orphan_rows(child: DataFrame, parent: DataFrame, key: str, parent_key: str = None,
+                include_null_keys: bool = True) -> DataFrame:
+    """Child rows whose key matches no parent key; NULL keys reported too unless excluded.
+
+    Two stages: the orphan keys are found on distinct keys, then the child is
+    semi-joined with them. Orphan keys are usually few, so adaptive execution
+    can broadcast them on their measured size and the child is never shuffled;
+    if they are many, the semi join's skew handling splits a hot key.
+    """
+    orphans = orphan_keys(child, key, parent, parent_key)
+    rows = child.join(orphans, F.col(key) == F.col("__key"), "left_semi")
+    if include_null_keys:
+        rows = rows.unionByName(child.where(F.col(key).isNull()))
+    return rows
 
 
 def late_deliveries(df: DataFrame, due: str, actual: str, days: int = 30) -> DataFrame:
