@@ -27,4 +27,4 @@ def stream_order_csv(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Continuously maintained monthly revenue."""
     run = run_folder(spark, "stream-monthly-revenue")
-    return revenue.stream_monthly_revenue(spark, folder, f"{run}/state", f"{run}/checkpoint")
+    return revenue.stream_monthly_revenue(spark, folder, f"{run}/state", f"{run}/checkpoint", n_buckets=16)

@@ -4,7 +4,8 @@ Orders and payments arrive on one stream (a union of both sources), in any
 relative order. Per micro-batch ``N``:
 
 1. the batch's orders (order id, purchase month) and its qualifying payments,
-   summed per order, are stored under folders for batch ``N``;
+   summed per order, are stored under folders for batch ``N``, bucketed by a
+   hash of the order id so that step 2 reads only the buckets it needs;
 2. for the orders the batch touches, their contribution to the monthly sums
    is computed from all batches before ``N`` and from all batches up to ``N``;
 3. the difference is added to the previous version of the monthly sums,
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bazaar.functions import month_start
 from bazaar.operators import marts, staging
+from bazaar.operators.incremental import N_BUCKETS, bucket_of, touched_buckets
 from bazaar.schemas import REVENUE_TYPES
 from bazaar.streaming.sources import read_raw_stream
 
@@ -34,9 +36,10 @@ def _exists(spark, path):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+def _write_batch(df: DataFrame, path: str, batch_id: int, n_buckets: int) -> None:
+    (df.withColumns({"bucket": bucket_of("order_id", n=n_buckets), "batch": F.lit(batch_id)})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "batch").parquet(path))
 
 
 def _contribution(months: DataFrame, pays: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def _per_order(pays: DataFrame) -> DataFrame:
     return pays.groupBy("order_id").agg(*[F.sum(c).alias(c) for c in SUMS])
 
 
-def apply_revenue_batch(batch: DataFrame, batch_id: int, state: str) -> None:
+def apply_revenue_batch(batch: DataFrame, batch_id: int, state: str, n_buckets: int = N_BUCKETS) -> None:
     """Fold one micro-batch of the union stream into the monthly sums (see module docstring)."""
     spark = batch.sparkSession
     batch = batch.persist()
@@ -63,12 +66,15 @@ def apply_revenue_batch(batch: DataFrame, batch_id: int, state: str) -> None:
         F.sum(v).alias("revenue"), F.count(F.lit(1)).alias("n_payments"),
         *[F.coalesce(F.sum(F.when(F.col("payment_type") == t, v)), F.lit(0)).alias(f"rev_{t}")
           for t in REVENUE_TYPES])
-    _write_batch(orders, f"{state}/orders", batch_id)
-    _write_batch(pay_sums, f"{state}/payments", batch_id)
+    _write_batch(orders, f"{state}/orders", batch_id, n_buckets)
+    _write_batch(pay_sums, f"{state}/payments", batch_id, n_buckets)
 
     touched = orders.select("order_id").unionByName(pay_sums.select("order_id")).distinct()
-    all_orders = spark.read.parquet(f"{state}/orders").join(touched, "order_id", "left_semi")
-    all_pays = spark.read.parquet(f"{state}/payments").join(touched, "order_id", "left_semi")
+    buckets = touched_buckets(touched, "order_id", n_buckets)
+    all_orders = (spark.read.parquet(f"{state}/orders").where(F.col("bucket").isin(buckets)).drop("bucket")
+                  .join(touched, "order_id", "left_semi"))
+    all_pays = (spark.read.parquet(f"{state}/payments").where(F.col("bucket").isin(buckets)).drop("bucket")
+                .join(touched, "order_id", "left_semi"))
     before_o, before_p = all_orders.where(F.col("batch") < batch_id), all_pays.where(F.col("batch") < batch_id)
     upto_o, upto_p = all_orders.where(F.col("batch") <= batch_id), all_pays.where(F.col("batch") <= batch_id)
     new = _contribution(upto_o.drop("batch"), _per_order(upto_p))
@@ -119,10 +125,10 @@ def union_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
 
 
 def stream_monthly_revenue(spark: SparkSession, source: str, state: str, checkpoint: str,
-                           max_files_per_trigger: int = None) -> DataFrame:
+                           max_files_per_trigger: int = None, n_buckets: int = N_BUCKETS) -> DataFrame:
     """Drain the order and payment streams into the maintained monthly sums; return the mart."""
     query = (union_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(lambda df, i: apply_revenue_batch(df, i, state))
+             .foreachBatch(lambda df, i: apply_revenue_batch(df, i, state, n_buckets))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return monthly_revenue_table(spark, state)

@@ -49,10 +49,12 @@ def test_stream_monthly_revenue(spark, folder):
     src = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     _land(folder, src, "raw_payments", [0, 1])
     _land(folder, src, "raw_orders", [2, 3])
-    revenue.stream_monthly_revenue(spark, src, f"{run}/state", f"{run}/ckpt", max_files_per_trigger=1)
+    revenue.stream_monthly_revenue(spark, src, f"{run}/state", f"{run}/ckpt", max_files_per_trigger=1,
+                                     n_buckets=8)
     _land(folder, src, "raw_payments", [2, 3])
     _land(folder, src, "raw_orders", [0, 1])
-    got = revenue.stream_monthly_revenue(spark, src, f"{run}/state", f"{run}/ckpt", max_files_per_trigger=1)
+    got = revenue.stream_monthly_revenue(spark, src, f"{run}/state", f"{run}/ckpt", max_files_per_trigger=1,
+                                     n_buckets=8)
     expected = gold.fct_monthly_revenue(spark, folder)
     assert got.columns == expected.columns
     assert_same_rows(rows_of(got), rows_of(expected))
