@@ -50,7 +50,7 @@ def duck(folder: str):
 
 def oracle_rows(folder: str, name: str):
     sql = (SQL_DIR / f"{name}.sql").read_text()
-    return duck(folder).execute(sql).to_arrow_table().to_pylist()
+    return duck(folder).sql(sql).to_arrow_table().to_pylist()
 
 
 def _norm(v):
