@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, functions as F
 from bazaar.functions import month_start
 
 
-def approx_distinct_by(df: DataFrame, group, value: str, rsd: float = 0.01, exact_below: int = 1000,
+def approx_distinct_by(df: DataFrame, group, value: str, rsd: float = 0.01, exact_below: int = 200,
                        name: str = "approx_distinct") -> DataFrame:
     """Estimated distinct ``value`` per group, exact for small groups.
 
     HyperLogLog++ with relative standard deviation ``rsd`` (1% keeps the
     estimate well within 5%). Groups whose estimate is under ``exact_below``
+    (twice the size below which counts must be exact, a margin for the estimate's error)
     are recounted exactly: their rows are picked by a semi join with the small
     list of such groups and reduced to distinct (group, value) pairs by a
     partial aggregation, so the exact pass only touches small groups' keys.

@@ -169,9 +169,10 @@ def check_results(tables: dict, checks) -> DataFrame:
     position = F.create_map(*[x for (m, k, c), i in order.items()
                               for x in (F.lit(f"{m}|{k}|{c}"), F.lit(i))])
     key = F.concat_ws("|", "model", "check_name", "column_name")
+    # One row per check: sorting inside a single partition avoids a range-partitioning job.
     return (result.withColumn("passed", F.col("failures") == 0)
             .withColumn("__pos", position[key])
-            .orderBy("__pos").drop("__pos"))
+            .coalesce(1).sortWithinPartitions("__pos").drop("__pos"))
 
 
 def run_checks(tables: dict, checks) -> list:

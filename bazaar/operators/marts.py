@@ -149,7 +149,11 @@ def monthly_revenue_sums(stg_orders: DataFrame, stg_payments: DataFrame) -> Data
 
 
 def monthly_revenue_from_sums(sums: DataFrame) -> DataFrame:
-    """Final monthly columns (averages and shares) from the additive sums, sorted by month."""
+    """Final monthly columns (averages and shares) from the additive sums, sorted by month.
+
+    There is one row per calendar month, a number bounded by the time span and
+    not by the data volume, so the rows are sorted inside a single partition.
+    """
     return sums.select(
         "order_month",
         "total_orders",
@@ -158,7 +162,7 @@ def monthly_revenue_from_sums(sums: DataFrame) -> DataFrame:
         exact_mean("total_revenue", "total_orders", 6).alias("avg_order_value"),
         *[F.col(f"revenue_{t}") for t in REVENUE_TYPES],
         *[share_pct(f"revenue_{t}", "total_revenue").alias(f"pct_{t}") for t in REVENUE_TYPES],
-    ).orderBy("order_month")
+    ).coalesce(1).sortWithinPartitions("order_month")
 
 
 def fct_monthly_revenue(stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
