@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, functions as F
 from bazaar.functions import month_start
 
 
+# Most small groups whose keys are broadcast to the exact pass; more are joined by a shuffle.
+BROADCAST_GROUPS = 100_000
+
+
 def approx_distinct_by(df: DataFrame, group, value: str, rsd: float = 0.01, exact_below: int = 200,
                        name: str = "approx_distinct") -> DataFrame:
     """Estimated distinct ``value`` per group, exact for small groups.
@@ -20,11 +24,22 @@ def approx_distinct_by(df: DataFrame, group, value: str, rsd: float = 0.01, exac
     are recounted exactly: their rows are picked by a semi join with the small
     list of such groups and reduced to distinct (group, value) pairs by a
     partial aggregation, so the exact pass only touches small groups' keys.
+
+    The estimates (one row per group) are checkpointed to the shared
+    checkpoint folder, so the first pass over ``df`` runs once and a lost
+    executor does not re-run it. The small groups are counted on that
+    checkpoint: with none, there is no second pass; with up to
+    ``BROADCAST_GROUPS``, their keys are broadcast, so ``df`` is filtered
+    where it is read instead of being shuffled by group.
     """
     group = [group] if isinstance(group, str) else list(group)
-    est = df.groupBy(*group).agg(F.approx_count_distinct(value, rsd).alias("__est"))
+    est = df.groupBy(*group).agg(F.approx_count_distinct(value, rsd).alias("__est")).checkpoint(eager=True)
     small = est.where(F.col("__est") < exact_below).select(*group)
-    exact = (df.join(small, group, "left_semi").where(F.col(value).isNotNull())
+    n_small = small.count()
+    if n_small == 0:
+        return est.select(*group, F.col("__est").cast("long").alias(name))
+    picked = F.broadcast(small) if n_small <= BROADCAST_GROUPS else small
+    exact = (df.join(picked, group, "left_semi").where(F.col(value).isNotNull())
              .select(*group, value).distinct()
              .groupBy(*group).agg(F.count(F.lit(1)).alias("__exact")))
     return (est.join(exact, group, "left")

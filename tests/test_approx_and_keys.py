@@ -68,3 +68,18 @@ def test_top_orders_ties_by_key(spark, sf001):
     got = [(r["order_id"], r["n_rows"]) for r in sorted(rows_of(reports.top_orders_by_payment_rows(spark, sf001)),
                                                          key=lambda r: r["position"])]
     assert got == expected
+
+
+def test_approx_distinct_by_small_and_large_groups(spark):
+    from bazaar.operators.approximate import approx_distinct_by
+    # Group "big" holds most rows and 5000 distinct values; "few" and "dup" are small,
+    # "dup" repeats one value, "nul" has only NULL values.
+    big = spark.range(40000).selectExpr("'big' AS g", "CAST(id % 5000 AS STRING) AS v")
+    small = spark.createDataFrame(
+        [("few", "a"), ("few", "b"), ("few", "c"), ("dup", "x"), ("dup", "x"), ("dup", "x"), ("nul", None)],
+        "g string, v string")
+    got = {r["g"]: r["n"] for r in approx_distinct_by(big.unionByName(small), "g", "v", name="n").collect()}
+    assert got["few"] == 3 and got["dup"] == 1 and got["nul"] == 0
+    assert abs(got["big"] - 5000) <= 0.05 * 5000
+    only_big = {r["g"]: r["n"] for r in approx_distinct_by(big, "g", "v", name="n").collect()}
+    assert set(only_big) == {"big"} and abs(only_big["big"] - 5000) <= 0.05 * 5000
