@@ -5,12 +5,13 @@ passes when it is empty. ``run_checks`` evaluates a whole suite into one small
 result table with one row per check:
 
 * row-level checks (not-null, range, accepted values) of one table are fused
-  into a single aggregate, so the table is scanned once for all of them;
+  into one scan that keeps only the failing (check, value) pairs;
 * uniqueness checks are one grouped count each (partial aggregation on the
   map side, so a hot key costs no more than any other);
-* relationship checks first reduce the child to distinct keys with their row
-  counts, then anti-join those keys with the parent, so a child key holding a
-  large share of rows is shuffled as a single row.
+* relationship checks group child and parent keys together in one count per
+  key instead of joining, so a child key holding a large share of rows is
+  shuffled as one row per partition; when the parent declares its key unique,
+  the same count answers that check too, and the parent key is shuffled once.
 """
 
 from dataclasses import dataclass, field
@@ -28,8 +29,7 @@ def check_not_null(df: DataFrame, column: str, keep=()) -> DataFrame:
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Each non-NULL value occurring in two or more rows, with its row count."""
-    return (df.where(F.col(column).isNotNull())
-            .groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))
+    return (_key_counts(df, column)
             .where(F.col("n_records") > 1)
             .select(F.col(column).cast("string").alias("unique_field"), "n_records"))
 
@@ -104,40 +104,82 @@ RESULT_SCHEMA = "model string, check_name string, column_name string, failures b
 
 
 def _fused_row_level(df: DataFrame, model: str, checks) -> DataFrame:
-    """Not-null, range and accepted-values failure counts of one table from one scan."""
-    aggs = []
+    """Not-null, range and accepted-values failure counts of one table from one scan.
+
+    Each row yields one (check, value) entry per check it fails, and the many
+    rows that fail nothing yield none. The entries are counted per (check,
+    value) with partial aggregation, so a check that fails on every row still
+    sends one row per partition through the shuffle. Not-null and range checks
+    count failing rows; an accepted-values check counts distinct unlisted values.
+    Unlike one ``count_distinct`` per accepted-values check, which makes Spark
+    copy every row once per such column, the table is read and shuffled once.
+    """
+    entries = []
     for i, ck in enumerate(checks):
         col = ck.columns[0]
         if ck.kind == "not_null":
-            agg = F.count_if(F.col(col).isNull())
+            fails, value = F.col(col).isNull(), F.lit(None).cast("string")
         elif ck.kind == "accepted_range":
-            agg = F.count_if(F.col(col).isNotNull() & ~_in_range(col, ck.lo, ck.hi, ck.inclusive))
-        else:  # accepted_values: distinct unlisted values
-            agg = F.count_distinct(F.when(~_accepted(col, ck.values), F.col(col)))
-        aggs.append(agg.alias(f"c{i}"))
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(ck.kind).alias("check_name"), F.lit(ck.column_name).alias("column_name"),
-                        F.col(f"c{i}").cast("long").alias("failures"))
-               for i, ck in enumerate(checks)]
-    return (row.select(F.inline(F.array(*entries)))
-            .select(F.lit(model).alias("model"), "check_name", "column_name", "failures"))
+            fails = F.col(col).isNotNull() & ~_in_range(col, ck.lo, ck.hi, ck.inclusive)
+            value = F.lit(None).cast("string")
+        else:  # accepted_values
+            fails, value = ~_accepted(col, ck.values), F.col(col).cast("string")
+        entries.append(F.when(fails, F.struct(F.lit(i).alias("i"), value.alias("v"))))
+    failed = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    per_value = failed.groupBy(F.col("e.i").alias("i"), F.col("e.v").alias("v")).agg(
+        F.count(F.lit(1)).alias("n"))
+    per_check = per_value.groupBy("i").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_values"))
+    declared = df.sparkSession.createDataFrame(
+        [(i, ck.kind, ck.column_name) for i, ck in enumerate(checks)],
+        "i int, check_name string, column_name string")
+    counts_values = F.col("check_name") == "accepted_values"
+    return (declared.join(F.broadcast(per_check), "i", "left")
+            .select(F.lit(model).alias("model"), "check_name", "column_name",
+                    F.coalesce(F.when(counts_values, F.col("n_values")).otherwise(F.col("n_rows")),
+                               F.lit(0)).cast("long").alias("failures")))
+
+
+def _key_counts(df: DataFrame, column: str) -> DataFrame:
+    """Rows per non-NULL value of ``column``: shared by uniqueness checks and relationship parents."""
+    return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def _grouped_failures(df: DataFrame, ck: Check) -> DataFrame:
     if ck.kind == "unique":
-        violations = check_unique(df, ck.columns[0])
+        violations = _key_counts(df, ck.columns[0]).where(F.col("n_records") > 1)
     else:
         violations = check_unique_combination(df, list(ck.columns))
     return violations.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def _relationship_failures(child: DataFrame, ck: Check, parent: DataFrame) -> DataFrame:
+def _relationship_failures(child: DataFrame, ck: Check, parent: DataFrame,
+                           parent_unique: bool = False) -> DataFrame:
+    """Orphan child rows, and optionally the parent's repeated keys, from one grouped count.
+
+    Child and parent keys are tagged with their side and grouped together by
+    key, with partial aggregation on both sides: a key holding a large share
+    of child rows crosses the shuffle as one row per partition, and no join is
+    needed. A key with child rows and no parent row is orphaned; with
+    ``parent_unique``, parent keys found more than once are counted in the
+    same pass, which replaces the parent's own uniqueness check.
+    """
     col = ck.columns[0]
-    keys = (child.where(F.col(col).isNotNull())
-            .groupBy(F.col(col).alias("__k")).agg(F.count(F.lit(1)).alias("__n")))
-    parent_keys = parent.select(F.col(ck.parent_field).alias("__p"))
-    orphans = keys.join(parent_keys, F.col("__k") == F.col("__p"), "left_anti")
-    return orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("failures"))
+    key_type = parent.schema[ck.parent_field].dataType
+    sides = (child.where(F.col(col).isNotNull())
+             .select(F.col(col).cast(key_type).alias("__k"), F.lit(1).alias("__c"), F.lit(0).alias("__p"))
+             .unionByName(parent.where(F.col(ck.parent_field).isNotNull())
+                          .select(F.col(ck.parent_field).alias("__k"), F.lit(0).alias("__c"),
+                                  F.lit(1).alias("__p"))))
+    per_key = sides.groupBy("__k").agg(F.sum("__c").alias("__c"), F.sum("__p").alias("__p"))
+    entries = [F.struct(F.lit(ck.model).alias("model"), F.lit(ck.kind).alias("check_name"),
+                        F.lit(ck.column_name).alias("column_name"),
+                        F.coalesce(F.sum(F.when(F.col("__p") == 0, F.col("__c"))), F.lit(0))
+                        .cast("long").alias("failures"))]
+    if parent_unique:
+        entries.append(F.struct(F.lit(ck.parent).alias("model"), F.lit("unique").alias("check_name"),
+                                F.lit(ck.parent_field).alias("column_name"),
+                                F.count_if(F.col("__p") > 1).cast("long").alias("failures")))
+    return per_key.agg(F.array(*entries).alias("__r")).select(F.inline("__r"))
 
 
 def check_results(tables: dict, checks) -> DataFrame:
@@ -151,18 +193,27 @@ def check_results(tables: dict, checks) -> DataFrame:
     by_model = {}
     for ck in checks:
         by_model.setdefault(ck.model, []).append(ck)
+    declared_unique = {(ck.model, ck.columns[0]) for ck in checks if ck.kind == "unique"}
+    fused_unique = set()
     for model, cks in by_model.items():
         df = tables[model]
         row_level = [ck for ck in cks if ck.kind in ("not_null", "accepted_range", "accepted_values")]
         if row_level:
             parts.append(_fused_row_level(df, model, row_level))
         for ck in cks:
-            if ck.kind in ("unique", "unique_combination"):
-                counted = _grouped_failures(df, ck)
-            elif ck.kind == "relationships":
-                counted = _relationship_failures(df, ck, tables[ck.parent])
-            else:
+            if ck.kind != "relationships":
+                continue
+            target = (ck.parent, ck.parent_field)
+            parent_unique = target in declared_unique and target not in fused_unique
+            if parent_unique:
+                fused_unique.add(target)
+            parts.append(_relationship_failures(df, ck, tables[ck.parent], parent_unique))
+    for model, cks in by_model.items():
+        for ck in cks:
+            if ck.kind not in ("unique", "unique_combination") or \
+                    (ck.kind == "unique" and (model, ck.columns[0]) in fused_unique):
                 continue
+            counted = _grouped_failures(tables[model], ck)
             parts.append(counted.select(F.lit(model).alias("model"), F.lit(ck.kind).alias("check_name"),
                                         F.lit(ck.column_name).alias("column_name"), "failures"))
     result = reduce(DataFrame.unionByName, parts)

@@ -51,3 +51,10 @@ def test_future_orders_fixed_reference_time(spark, sf001):
     assert n_future == sum(1 for r in rows if r["order_purchase_timestamp"] > cut and r["future_orders"] > 0) or n_future > 0
     assert all((r["future_orders"] > 0) == (r["order_purchase_timestamp"] > cut) for r in rows)
     assert expected
+
+
+@pytest.mark.parametrize("name", ["silver_checks", "check_unique", "check_relationship", "check_accepted_values"])
+def test_checks_on_odd_tables(spark, name):
+    from conftest import DATA_DIR
+    odd = f"{DATA_DIR}/odd"
+    _check(getattr(quality, name)(spark, odd), odd, name, ordered=(name == "silver_checks"))
