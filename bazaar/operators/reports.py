@@ -31,6 +31,31 @@ def revenue_by_state_month(stg_orders: DataFrame, stg_customers: DataFrame,
         F.sum("revenue").cast("decimal(22,2)").alias("total_revenue"))
 
 
+def payment_type_mix_by_state(stg_orders: DataFrame, stg_customers: DataFrame,
+                              stg_payments: DataFrame) -> DataFrame:
+    """Revenue by payment type per purchase month and state, with each type's share of the pair's revenue.
+
+    Same qualifying payments as the monthly mart; every payment type found is
+    kept (NULL too), not only the listed ones. Payments are summed per (order,
+    type) before the joins, so a hot order is collapsed on the map side.
+    ``n_orders`` counts orders with a qualifying payment of the type, and
+    ``pct_of_revenue`` is the type's share of the (month, state) revenue,
+    rounded half-up to 2 places. The share is a window over the aggregated
+    rows, a handful per (month, state).
+    """
+    per_order = (revenue_payments(stg_payments).groupBy("order_id", "payment_type")
+                 .agg(F.sum("payment_value").alias("revenue")))
+    orders = stg_orders.select("order_id", "customer_id",
+                               month_start("order_purchase_timestamp").alias("order_month"))
+    states = stg_customers.select("customer_id", "customer_state")
+    joined = per_order.join(orders, "order_id").join(states, "customer_id", "left")
+    mix = joined.groupBy("order_month", "customer_state", "payment_type").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+    pair_total = F.sum("revenue").over(Window.partitionBy("order_month", "customer_state"))
+    return mix.withColumn("pct_of_revenue", share_pct("revenue", pair_total))
+
+
 def delivery_days_by_state(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """Delivery days per customer state over orders with a valid milestone sequence."""
     orders = stg_orders.where(F.col("is_date_sequence_valid") & F.col("days_to_deliver").isNotNull())
@@ -52,6 +77,43 @@ def late_delivery_rate_by_month(orders: DataFrame) -> DataFrame:
             .withColumn("pct_late", share_pct("n_late", "n_delivered")))
 
 
+def delivery_promise_accuracy(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Promised versus actual delivery days per purchase month and state, and how many were early, on time or late.
+
+    Over orders (any status) with both a delivery date and a promised date.
+    Days are calendar-day boundaries from the purchase; an order is late when
+    delivered on a later calendar day than promised (as in the monthly late
+    rate), early when on an earlier one. Averages are over orders with a
+    purchase time, exact and rounded half-up to 2 places; the three shares are
+    of ``n_delivered``.
+    """
+    delivered = stg_orders.where(F.col("order_delivered_customer_date").isNotNull()
+                                 & F.col("order_estimated_delivery_date").isNotNull())
+    slip = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
+    rows = delivered.select(
+        "customer_id",
+        month_start("order_purchase_timestamp").alias("order_month"),
+        days_between("order_purchase_timestamp", "order_estimated_delivery_date").alias("promised"),
+        days_between("order_purchase_timestamp", "order_delivered_customer_date").alias("actual"),
+        slip.alias("slip"))
+    joined = rows.join(stg_customers.select("customer_id", "customer_state"), "customer_id", "left")
+    g = joined.groupBy("order_month", "customer_state").agg(
+        F.count(F.lit(1)).alias("n_delivered"),
+        F.sum("promised").alias("__promised"), F.count("promised").alias("__n_promised"),
+        F.sum("actual").alias("__actual"), F.count("actual").alias("__n_actual"),
+        F.count_if(F.col("slip") < 0).alias("n_early"),
+        F.count_if(F.col("slip") == 0).alias("n_on_time"),
+        F.count_if(F.col("slip") > 0).alias("n_late"))
+    return g.select(
+        "order_month", "customer_state", "n_delivered",
+        integer_mean("__promised", "__n_promised", 2).alias("avg_promised_days"),
+        integer_mean("__actual", "__n_actual", 2).alias("avg_actual_days"),
+        "n_early", "n_on_time", "n_late",
+        share_pct("n_early", "n_delivered").alias("pct_early"),
+        share_pct("n_on_time", "n_delivered").alias("pct_on_time"),
+        share_pct("n_late", "n_delivered").alias("pct_late"))
+
+
 def repeat_buyers_by_state(dim_customers: DataFrame) -> DataFrame:
     """Persons with orders and repeat buyers per state of the latest address."""
     return (dim_customers.where(F.col("total_orders") > 0)

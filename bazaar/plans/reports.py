@@ -19,6 +19,12 @@ def revenue_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_state_month(s["stg_orders"], s["stg_customers"], s["stg_payments"])
 
 
+def payment_type_mix_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and its share by payment type per purchase month and customer state."""
+    s = _silver(spark, folder)
+    return reports.payment_type_mix_by_state(s["stg_orders"], s["stg_customers"], s["stg_payments"])
+
+
 def delivery_days_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery speed per customer state."""
     s = _silver(spark, folder)
@@ -30,6 +36,12 @@ def late_delivery_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_delivery_rate_by_month(scan_source(spark, folder, "raw_orders"))
 
 
+def delivery_promise_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Promised versus actual delivery days and early, on-time and late shares per month and state."""
+    s = _silver(spark, folder)
+    return reports.delivery_promise_accuracy(s["stg_orders"], s["stg_customers"])
+
+
 def repeat_buyers_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Persons and repeat buyers per state of the latest address."""
     return reports.repeat_buyers_by_state(gold.dim_customers(spark, folder))

@@ -9,7 +9,7 @@ REPORTS = ["revenue_by_state_month", "delivery_days_by_state", "late_delivery_ra
            "repeat_buyers_by_state", "top_customers_by_spend", "installment_profile",
            "order_milestone_durations", "repurchase_intervals", "monthly_cohort_retention",
            "status_counts_by_month", "customer_moves", "payment_exact_copies", "conflicting_payment_keys",
-           "top_orders_by_payment_rows"]
+           "top_orders_by_payment_rows", "payment_type_mix_by_state", "delivery_promise_accuracy"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -26,3 +26,13 @@ def test_trusted_matches_oracle(spark, sf001, name):
     expected = oracle_rows(sf001, name)
     assert df.columns == list(expected[0].keys())
     assert_same_rows(rows_of(df), expected)
+
+
+@pytest.mark.parametrize("name", ["payment_type_mix_by_state", "delivery_promise_accuracy"])
+def test_mix_and_promise_on_odd_tables(spark, name):
+    from conftest import DATA_DIR
+    odd = f"{DATA_DIR}/odd"
+    df = getattr(reports, name)(spark, odd)
+    expected = oracle_rows(odd, name)
+    assert df.columns == list(expected[0].keys())
+    assert_same_rows(rows_of(df), expected)
