@@ -128,15 +128,15 @@ def _fused_row_level(df: DataFrame, model: str, checks) -> DataFrame:
     failed = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
     per_value = failed.groupBy(F.col("e.i").alias("i"), F.col("e.v").alias("v")).agg(
         F.count(F.lit(1)).alias("n"))
-    per_check = per_value.groupBy("i").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_values"))
-    declared = df.sparkSession.createDataFrame(
-        [(i, ck.kind, ck.column_name) for i, ck in enumerate(checks)],
-        "i int, check_name string, column_name string")
-    counts_values = F.col("check_name") == "accepted_values"
-    return (declared.join(F.broadcast(per_check), "i", "left")
-            .select(F.lit(model).alias("model"), "check_name", "column_name",
-                    F.coalesce(F.when(counts_values, F.col("n_values")).otherwise(F.col("n_rows")),
-                               F.lit(0)).cast("long").alias("failures")))
+    # One row per check from a single global aggregate (partial per partition), no join needed.
+    counts = []
+    for i, ck in enumerate(checks):
+        mine = F.col("i") == i
+        n = F.count_if(mine) if ck.kind == "accepted_values" else F.sum(F.when(mine, F.col("n")))
+        counts.append(F.struct(F.lit(ck.kind).alias("check_name"), F.lit(ck.column_name).alias("column_name"),
+                               F.coalesce(n, F.lit(0)).cast("long").alias("failures")))
+    return (per_value.agg(F.array(*counts).alias("__r")).select(F.inline("__r"))
+            .select(F.lit(model).alias("model"), "check_name", "column_name", "failures"))
 
 
 def _key_counts(df: DataFrame, column: str) -> DataFrame:
