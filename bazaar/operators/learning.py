@@ -39,7 +39,9 @@ def _fit_and_score(df: DataFrame, key: str, categorical, numeric, max_iter: int
     assembler = VectorAssembler(inputCols=[f"{c}__vec" for c in categorical] + list(numeric),
                                 outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter, regParam=0.01)
-    train, held_out = split_by_key(df, key)
+    # Indexing, fitting and scoring each read the features; checkpointing them once to the
+    # shared folder keeps the joins that build them from running again for every pass.
+    train, held_out = split_by_key(df.checkpoint(eager=True), key)
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
     scored = model.transform(held_out)
     return scored.select(key, F.col("label").cast("int").alias("label"),
