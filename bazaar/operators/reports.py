@@ -3,8 +3,8 @@
 Skew notes: one person can hold a large share of all customer rows and one
 order a large share of payment rows. Reports therefore aggregate before they
 join (partial aggregation collapses a hot key on the map side), and the one
-per-person ordering (previous order) is computed in two levels so that no task
-ever receives all rows of one person.
+per-person ordering (previous order) is computed in two levels over range
+partitions, so that no task ever receives all rows of one person.
 """
 
 from pyspark.sql import DataFrame, Window, functions as F
@@ -162,18 +162,29 @@ def previous_in_group(df: DataFrame, group: str, ts: str, key: str) -> DataFrame
     """Adds ``prev_<key>`` and ``prev_<ts>``: the previous row of the group in (ts, key) order.
 
     Computed in two levels so that a group holding a large share of rows is
-    never sorted in one task: rows are windowed within (group, calendar day);
-    the first row of each day takes the last row of the group's previous
-    active day, found by a window over one summary row per (group, day).
+    never sorted in one task. Rows are range-partitioned on (group, ts, key),
+    which cuts a large group into consecutive pieces of bounded size, one per
+    partition it spans; each (group, piece) is windowed on its own. The first
+    row of a piece takes the last row of the group's previous piece, found by
+    a window over one summary row per (group, piece): at most one per
+    partition for any group. ``key`` must be unique within a group.
+
+    Both levels read the same range exchange (Spark reuses it), so a row's
+    piece number is the same in both, also when lost map output is rebuilt
+    with the exchange's fixed range bounds. The partition count is given
+    explicitly (the session's initial shuffle partition count), which adaptive
+    execution never coalesces, so piece numbers are the exchange's own.
     """
-    day = F.col(ts).cast("date")
-    rows = df.withColumn("__day", day)
-    w_day = Window.partitionBy(group, "__day").orderBy(ts, key)
-    rows = rows.withColumns({f"prev_{key}": F.lag(key).over(w_day), f"prev_{ts}": F.lag(ts).over(w_day)})
-    last = rows.groupBy(group, "__day").agg(F.max(F.struct(ts, key)).alias("__last"))
-    carried = last.select(group, "__day", F.lag("__last").over(
-        Window.partitionBy(group).orderBy("__day")).alias("__carry"))
-    rows = rows.join(carried, [group, "__day"], "left")
+    conf = df.sparkSession.conf
+    n = int(conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+            or conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, group, ts, key).withColumn("__piece", F.spark_partition_id())
+    w_piece = Window.partitionBy(group, "__piece").orderBy(ts, key)
+    rows = ranged.withColumns({f"prev_{key}": F.lag(key).over(w_piece), f"prev_{ts}": F.lag(ts).over(w_piece)})
+    last = ranged.groupBy(group, "__piece").agg(F.max(F.struct(ts, key)).alias("__last"))
+    carried = last.select(group, "__piece", F.lag("__last").over(
+        Window.partitionBy(group).orderBy("__piece")).alias("__carry"))
+    rows = rows.join(carried, [group, "__piece"], "left")
     return rows.select(
         *[c for c in df.columns],
         F.coalesce(F.col(f"prev_{key}"), F.col(f"__carry.{key}")).alias(f"prev_{key}"),

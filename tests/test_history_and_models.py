@@ -57,3 +57,28 @@ def test_repeat_purchase_model_scores_held_out_persons(spark, sf001):
     assert all(0.0 <= r["probability"] <= 1.0 for r in rows)
     m = learning.evaluate(scored).first()
     assert m["accuracy"] >= m["majority_accuracy"] - 0.01
+
+
+def test_previous_in_group_splits_a_hot_group_on_one_day(spark):
+    import datetime
+    from pyspark.sql import functions as F
+    from bazaar.operators.reports import previous_in_group
+    # Group "hot" holds most rows, all on one day with many tied timestamps; "a" and "b" are small.
+    day = datetime.datetime(2018, 3, 1, 10, 0, 0)
+    hot = [("hot", f"o{i:05d}", day + datetime.timedelta(seconds=i // 7)) for i in range(3000)]
+    small = [("a", "x2", day), ("a", "x1", day), ("a", "x3", day + datetime.timedelta(days=40)),
+             ("b", "y1", day)]
+    rows = hot + small
+    df = spark.createDataFrame(rows, "g string, k string, ts timestamp_ntz").repartition(5)
+    got = {r["k"]: (r["prev_k"], r["prev_ts"]) for r in previous_in_group(df, "g", "ts", "k").collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2], r[1]))
+        prev = (None, None)
+        for r in ordered:
+            expected[r[1]] = prev
+            prev = (r[1], r[2])
+    assert got == expected
+    pieces = (df.repartitionByRange(8, "g", "ts", "k").where(F.col("g") == "hot")
+              .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert pieces > 1
