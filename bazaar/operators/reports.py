@@ -169,16 +169,18 @@ def previous_in_group(df: DataFrame, group: str, ts: str, key: str) -> DataFrame
     a window over one summary row per (group, piece): at most one per
     partition for any group. ``key`` must be unique within a group.
 
-    Both levels read the same range exchange (Spark reuses it), so a row's
-    piece number is the same in both, also when lost map output is rebuilt
-    with the exchange's fixed range bounds. The partition count is given
-    explicitly (the session's initial shuffle partition count), which adaptive
-    execution never coalesces, so piece numbers are the exchange's own.
+    Piece numbers are fixed once: the range-partitioned rows and their piece
+    are checkpointed to the shared checkpoint folder, and both levels read
+    that copy. Recomputing the range exchange could sample other range bounds
+    (row order after a shuffle varies) and number the pieces differently in
+    each level. The partition count is given explicitly (the session's initial
+    shuffle partition count), which adaptive execution never coalesces.
     """
     conf = df.sparkSession.conf
     n = int(conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
             or conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, group, ts, key).withColumn("__piece", F.spark_partition_id())
+    ranged = (df.repartitionByRange(n, group, ts, key).withColumn("__piece", F.spark_partition_id())
+              .checkpoint(eager=True))
     w_piece = Window.partitionBy(group, "__piece").orderBy(ts, key)
     rows = ranged.withColumns({f"prev_{key}": F.lag(key).over(w_piece), f"prev_{ts}": F.lag(ts).over(w_piece)})
     last = ranged.groupBy(group, "__piece").agg(F.max(F.struct(ts, key)).alias("__last"))
