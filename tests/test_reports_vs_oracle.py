@@ -36,3 +36,35 @@ def test_mix_and_promise_on_odd_tables(spark, name):
     expected = oracle_rows(odd, name)
     assert df.columns == list(expected[0].keys())
     assert_same_rows(rows_of(df), expected)
+
+
+def test_delivery_promise_accuracy_boundaries(spark):
+    import datetime
+    from decimal import Decimal as D
+    from bazaar.operators import reports as ops
+    from bazaar.operators.staging import stg_customers, stg_orders
+    from bazaar.schemas import RAW_CUSTOMERS, RAW_ORDERS
+
+    def t(s):
+        return datetime.datetime.fromisoformat(s)
+    # Made-up orders: on the promised day late in the evening (on time), one day late,
+    # two days early, one with no state, and one never delivered (left out).
+    orders = [
+        ("o1", "c1", "delivered", t("2018-01-05 10:00:00"), None, None, t("2018-01-15 23:59:00"), t("2018-01-15 00:00:00")),
+        ("o2", "c2", "delivered", t("2018-01-06 10:00:00"), None, None, t("2018-01-16 00:00:01"), t("2018-01-15 00:00:00")),
+        ("o3", "c3", "delivered", t("2018-01-07 10:00:00"), None, None, t("2018-01-13 08:00:00"), t("2018-01-15 00:00:00")),
+        ("o4", "c4", "delivered", t("2018-01-08 10:00:00"), None, None, t("2018-01-20 08:00:00"), t("2018-01-18 00:00:00")),
+        ("o5", "c1", "shipped", t("2018-01-09 10:00:00"), None, None, None, t("2018-01-19 00:00:00")),
+    ]
+    customers = [("c1", "u1", 1000, "x", " sp "), ("c2", "u2", 1000, "x", "SP"), ("c3", "u3", 1000, "x", "sp"),
+                 ("c4", "u4", 1000, "x", None)]
+    got = {r["customer_state"]: r.asDict() for r in ops.delivery_promise_accuracy(
+        stg_orders(spark.createDataFrame(orders, RAW_ORDERS)),
+        stg_customers(spark.createDataFrame(customers, RAW_CUSTOMERS))).collect()}
+    assert set(got) == {"SP", None}
+    sp = got["SP"]
+    assert (sp["n_delivered"], sp["n_early"], sp["n_on_time"], sp["n_late"]) == (3, 1, 1, 1)
+    assert sp["avg_promised_days"] == D("9.00") and sp["avg_actual_days"] == D("8.67")
+    assert (sp["pct_early"], sp["pct_on_time"], sp["pct_late"]) == (D("33.33"), D("33.33"), D("33.33"))
+    none = got[None]
+    assert (none["n_delivered"], none["n_late"], none["pct_late"]) == (1, 1, D("100.00"))
