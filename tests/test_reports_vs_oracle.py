@@ -68,3 +68,28 @@ def test_delivery_promise_accuracy_boundaries(spark):
     assert (sp["pct_early"], sp["pct_on_time"], sp["pct_late"]) == (D("33.33"), D("33.33"), D("33.33"))
     none = got[None]
     assert (none["n_delivered"], none["n_late"], none["pct_late"]) == (1, 1, D("100.00"))
+
+
+def test_payment_type_mix_by_state_hand_rows(spark):
+    import datetime
+    from decimal import Decimal as D
+    from bazaar.operators import reports as ops
+    from bazaar.operators.staging import stg_customers, stg_orders, stg_payments
+    from bazaar.schemas import RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS
+    jan = datetime.datetime(2018, 1, 5, 10, 0, 0)
+    orders = [("o1", "c1", "delivered", jan, None, None, None, jan),
+              ("o2", "c2", "canceled", jan, None, None, None, jan)]
+    customers = [("c1", "u1", 1000, "x", "SP"), ("c2", "u2", 1000, "x", "SP")]
+    # Made-up payments: o1 holds many boleto rows, a voucher and a recoded 'not_defined';
+    # o2 has a NULL type, a zero and a negative value (both left out); "o9" has no order.
+    payments = ([("o1", i, "boleto", 1, D("10.00")) for i in range(1, 31)]
+                + [("o1", 31, "voucher", 1, D("50.00")), ("o1", 32, "not_defined", 1, D("20.00")),
+                   ("o2", 1, None, 1, D("30.00")), ("o2", 2, "credit_card", 1, D("0.00")),
+                   ("o2", 3, "credit_card", 1, D("-5.00")), ("o9", 1, "boleto", 1, D("99.00"))])
+    got = {r["payment_type"]: (r["n_orders"], r["revenue"], r["pct_of_revenue"])
+           for r in ops.payment_type_mix_by_state(
+               stg_orders(spark.createDataFrame(orders, RAW_ORDERS)),
+               stg_customers(spark.createDataFrame(customers, RAW_CUSTOMERS)),
+               stg_payments(spark.createDataFrame(payments, RAW_PAYMENTS))).collect()}
+    assert got == {"boleto": (1, D("300.00"), D("75.00")), "voucher": (1, D("50.00"), D("12.50")),
+                   "unknown": (1, D("20.00"), D("5.00")), None: (1, D("30.00"), D("7.50"))}
