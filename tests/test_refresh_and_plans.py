@@ -96,3 +96,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
                          staging.stg_customers(raw["raw_customers"].repartition(5)),
                          staging.stg_payments(raw["raw_payments"].repartition(11)))
     assert_same_rows(rows_of(a), rows_of(b))
+
+
+def test_small_months_are_picked_by_a_broadcast_semi_join(spark):
+    from conftest import DATA_DIR
+    plan = _plan(reports.approx_monthly_buyers(spark, f"{DATA_DIR}/odd"))
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
