@@ -1,0 +1,38 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from pyspark.sql import DataFrame, functions as F
+
+from bazaar.llm.storage import Workspace
+
+
+def components(edges: DataFrame, work: Workspace) -> DataFrame:
+    """Label every node that has an edge with the smallest node it can reach: (node, root).
+
+    ``edges`` has columns a and b of one sortable type, in any direction; repeats and loops
+    do no harm. Each pass hangs a node's larger neighbours, then its smaller ones, on the
+    smallest neighbour, until only stars are left. A pass writes as many edges as it reads
+    at most, and the number of passes grows with the logarithm of the longest chain.
+    """
+    def state(df):
+        return df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+    def directed(a, b):
+        return edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+
+    edges = work.store(directed("a", "b").distinct())
+    before = state(edges)
+    while before[0]:
+        both = edges.union(edges.select("b", "a"))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        edges = (both.join(lowest, "a").where(F.col("b") > F.col("a"))
+                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+        edges = work.store(edges.join(lowest, "a").where(F.col("b") != F.col("low"))
+                           .select(F.col("b").alias("a"), F.col("low").alias("b"))
+                           .union(lowest).distinct())
+        after = state(edges)
+        if after == before:
+            break
+        before = after
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        edges.select("b", "b").distinct())
