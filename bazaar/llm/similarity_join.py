@@ -272,7 +272,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     members = work.store(blocks.join(nodes.select("node", "doc_id", "n_shingles"), "node"))
     totals = members.groupBy("block").agg(F.sum("n_shingles").alias("total"))
     placed = in_chunks(members, totals, "block", SET_CHUNK)
-    sets = (documents.join(placed.groupBy("doc_id", "node").agg(F.collect_list("place").alias("places")), "doc_id")
+    # The members of groups grow with the documents: they are never broadcast, also while they are few.
+    places = placed.groupBy("doc_id", "node").agg(F.collect_list("place").alias("places")).hint("merge")
+    sets = (documents.join(places, "doc_id")
             .select("node", "text", "places")
             .mapInArrow(_whole_sets, "node binary, places array<long>, tokens binary")
             .select("node", "tokens", F.explode("places").alias("place")))
