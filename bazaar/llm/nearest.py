@@ -123,7 +123,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query, wanted: int = 10) -> Dat
     vectors = (embeddings.where(F.coalesce(fit, F.lit(False))).select(F.col("vec_id").cast("long"), F.coalesce(is_query, F.lit(False)).alias("asks"), vector.alias("vector"))
                .mapInArrow(packed, "vec_id long, asks boolean, vector binary"))
 
-    def index(rows: pa.Table) -> dict[int, ProjectedTree]:
+    def index(batches: list[pa.RecordBatch]) -> dict[int, ProjectedTree]:
+        rows = pa.Table.from_batches(batches)
         ids, held = rows.column("vec_id").to_numpy(), rows.column("vector").combine_chunks()
         sizes = np.array([len(x.as_buffer()) for x in held]) // 8
         return {int(n): ProjectedTree(ids[sizes == n], _matrix(held.filter(pa.array(sizes == n)), int(n)), wanted) for n in np.unique(sizes)}
@@ -137,5 +138,5 @@ def nearest_neighbours(embeddings: DataFrame, is_query, wanted: int = 10) -> Dat
                                           ["query_id", "vec_id", "score"])
 
     answers = search_shards(vectors.select("vec_id", "vector"), vectors.where("asks").select("vec_id", "vector").dropDuplicates(["vec_id"]),
-                            SHARD_VECTORS, index, answer, "query_id long, vec_id long, score double")
+                            SHARD_VECTORS, lambda batch: batch, index, answer, "query_id long, vec_id long, score double")
     return best_of_all(answers, "query_id", ["score", "vec_id"], wanted).select("query_id", "rank", "vec_id", "score")

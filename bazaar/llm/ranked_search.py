@@ -2,8 +2,9 @@
 
 Every shard holds an inverted index of its documents, cut into blocks, with the largest
 contribution of each word in each block. A query adds those up to bound the score of any document
-in a block, reads the blocks from the highest bound down, and stops once no block left can
-reach its best documents so far. Word frequencies and lengths are those of the whole corpus, so the answers
+in a block. It reads the most promising blocks first, leaves out frequent words that can't lift a
+document to the best so far, and looks those up only in blocks where a document may still
+get there. Word frequencies and lengths are those of the whole corpus, so the answers
 of the shards merge into exactly the ranking that one index would give.
 """
 
@@ -19,7 +20,9 @@ from bazaar.llm.text_arrays import LETTERS_DIGITS, text_slices, word_hashes, wor
 
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 16_384
-BLOCK = 64
+BLOCK = 128
+#: Blocks that a query reads before it leaves out any word.
+FIRST_BLOCKS = 4
 #: Distinct words that a task counts before it hands their document counts on.
 COUNTED_WORDS = 2_000_000
 
@@ -63,65 +66,109 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class BlockIndex:
-    """Inverted index of one shard."""
-
-    def __init__(self, rows: pa.Table, mean_length: float):
-        terms, docs, counts, lengths, commonest = [], [], [], [], []
-        start = 0
-        for chunk in rows.column("text").chunks:
-            for first, t, d, c, n in _terms(chunk):
-                terms.append(t)
-                docs.append(d + start + first)
-                counts.append(c)
-                lengths.append(n)
-            start += len(chunk)
-        terms, docs, counts, lengths = (np.concatenate(x) for x in (terms, docs, counts, lengths))
+    """Inverted index of one shard, from what ``_read`` takes from its documents."""
+
+    def __init__(self, parts: list[tuple[np.ndarray, ...]], mean_length: float):
+        ids, lengths, terms, docs, counts = (np.concatenate(x) for x in zip(*parts))
+        sizes = [len(x[0]) for x in parts]
+        docs += np.repeat(np.cumsum([0, *sizes[:-1]], dtype=np.int32), [len(x[3]) for x in parts])
+        parts.clear()
         # Texts with the same commonest word share a language, often, and stand together in blocks.
-        order = np.lexsort((-counts, docs))
-        of_text, first = np.unique(docs[order], return_index=True)
-        commonest = np.zeros(len(lengths), np.int64)
-        commonest[of_text] = terms[order][first]
+        most = np.zeros(len(ids), np.int32)
+        if len(docs):
+            of_text, first = np.unique(docs, return_index=True)
+            most[of_text] = np.maximum.reduceat(counts, first)
+        commonest = np.zeros(len(ids), np.int64)
+        top = counts == most[docs]
+        commonest[docs[top]] = terms[top]
         place = np.lexsort((lengths, commonest))
-        self.ids = rows.column("doc_id").to_numpy()[place]
-        docs = np.argsort(place)[docs]
+        self.ids = ids[place]
+        docs = np.argsort(place).astype(np.int32)[docs]
         order = np.lexsort((docs, terms))
-        terms, self.docs, counts = terms[order], docs[order].astype(np.int32), counts[order]
-        self.parts = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[place][self.docs] / mean_length))
-        new = np.flatnonzero(np.concatenate((np.ones(min(1, len(terms)), bool), (terms[1:] != terms[:-1]) | (self.docs[1:] // BLOCK != self.docs[:-1] // BLOCK))))
+        terms, self.docs, counts = terms[order], docs[order], counts[order]
+        del docs, order
+        self.parts = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[place] / mean_length)[self.docs])
+        block = self.docs // BLOCK
+        new = np.flatnonzero(np.concatenate((np.ones(min(1, len(terms)), bool), (terms[1:] != terms[:-1]) | (block[1:] != block[:-1]))))
         self.starts = np.append(new, len(terms))  # of each word in each block
-        self.blocks = self.docs[new] // BLOCK
+        self.blocks = block[new]
         self.most = np.maximum.reduceat(self.parts, new) if len(new) else np.zeros(0)
         self.terms, at = np.unique(terms[new], return_index=True)
         self.at = np.append(at, len(new))
 
+    def _sums(self, entries: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What some words in some blocks add to the score of each document."""
+        postings, size = _ranges(self.starts[entries], self.starts[entries + 1])
+        return np.bincount(self.docs[postings], np.repeat(weight, size) * self.parts[postings], len(self.ids))
+
     def search(self, own_id: int, terms: np.ndarray, weights: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best documents but ``own_id``, best first, then by id."""
         place = np.searchsorted(self.terms, terms)
         known = np.flatnonzero(np.append(self.terms, -1)[place] == terms)
+        if not len(known):
+            return np.zeros(0, np.int64), np.zeros(0)
         place, weights = place[known], weights[known]
         entries, size = _ranges(self.at[place], self.at[place + 1])
-        weight = np.repeat(weights, size)
+        weight, block = np.repeat(weights, size), self.blocks[entries]
+        most = weight * self.most[entries]
         count = -(-len(self.ids) // BLOCK)
-        bound = np.bincount(self.blocks[entries], weight * self.most[entries], count) * (1 + 1e-12)
-        order = np.argsort(-bound, kind="stable")
-        rank = np.empty(count, np.int64)
-        rank[order] = np.arange(count)
-        rank = rank[self.blocks[entries]]
         ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        done, step = 0, 4
-        while done < count and bound[order[done]] > 0 and (len(ids) < wanted or bound[order[done]] >= scores[-1]):
-            now = (rank >= done) & (rank < done + step)
-            postings, size = _ranges(self.starts[entries[now]], self.starts[entries[now] + 1])
-            sums = np.bincount(self.docs[postings], np.repeat(weight[now], size) * self.parts[postings], len(self.ids))
-            hit = np.flatnonzero(sums > (scores[-1] * (1 - 1e-12) if len(ids) == wanted else 0))
-            hit = hit[self.ids[hit] != own_id]
-            ids, scores = np.append(ids, self.ids[hit]), np.append(scores, sums[hit])
+
+        def least() -> float:
+            """Score that a document needs to be among the best."""
+            return scores[-1] - 1e-6 if len(ids) == wanted else 0.0
+
+        def keep(sums: np.ndarray, rows: np.ndarray) -> None:
+            nonlocal ids, scores
+            rows = rows[(sums[rows] > least()) & (self.ids[rows] != own_id)]
+            ids, scores = np.append(ids, self.ids[rows]), np.append(scores, np.round(sums[rows], 9))
             best = np.lexsort((ids, -scores))[:wanted]
             ids, scores = ids[best], scores[best]
+
+        # The most promising blocks, read whole, set the score to beat.
+        bound = np.bincount(block, most, count)
+        first = np.zeros(count, bool)
+        first[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
+        sums = self._sums(entries[first[block]], weight[first[block]])
+        keep(sums, np.flatnonzero(sums))
+
+        # Frequent words that can't reach that score together are left out until a document needs them.
+        opening = np.cumsum(size) - size
+        postings = self.starts[self.at[place + 1]] - self.starts[self.at[place]]
+        highest = np.maximum.reduceat(most, opening)
+        by_use = np.argsort(-postings / highest, kind="stable")
+        spared = np.zeros(len(place), bool)
+        spared[by_use[np.cumsum(highest[by_use]) < least()]] = True
+        spared = np.repeat(spared, size)
+        rest = ~spared & ~first[block]
+        sums = self._sums(entries[rest], weight[rest])
+        block_of = np.arange(len(self.ids)) // BLOCK
+        ceiling = sums + np.bincount(block[spared], most[spared], count)[block_of]
+        ceiling[first[block_of] | (sums == 0)] = -1
+        best_in_block = np.maximum.reduceat(ceiling, np.arange(0, len(self.ids), BLOCK))
+        order = np.argsort(-best_in_block, kind="stable")
+        rank = np.argsort(order)[block]
+        done, step = 0, FIRST_BLOCKS
+        while done < count and best_in_block[order[done]] > max(0.0, least()):
+            now = spared & (rank >= done) & (rank < done + step)
+            rows = (order[done:done + step, None] * BLOCK + np.arange(BLOCK)).ravel()
+            rows = rows[rows < len(self.ids)]
+            keep(sums + self._sums(entries[now], weight[now]), rows[ceiling[rows] > max(0.0, least())])
             done, step = done + step, step * 2
         return ids, scores
 
 
+def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Ids and lengths of a batch's texts; their distinct words, with each one's text and count."""
+    terms, docs, counts, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for first, t, d, c, n in _terms(batch.column("text")):
+        terms.append(t)
+        docs.append((d + first).astype(np.int32))
+        counts.append(c.astype(np.int32))
+        lengths.append(n)
+    return batch.column("doc_id").to_numpy(), *(np.concatenate(x) for x in (lengths, terms, docs, counts))
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of some ranges, one range after the other, and the ranges' sizes."""
     size = ends - starts
@@ -143,23 +190,30 @@ def ranked_search(documents: DataFrame, queries: DataFrame, wanted: int = 10) ->
                         .groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("words").alias("words")))
     totals = counts.where("term = 0").first()
     texts, words = (totals.texts, totals.words) if totals else (0, 0)
-    weight = F.log1p((texts - F.col("texts") + 0.5) / (F.col("texts") + 0.5))
-    weighted = work.store(queries.dropDuplicates(["doc_id"]).mapInArrow(_query_terms, "query_id long, term long")
-                          .join(counts.where("term != 0").select("term", "texts"), "term")
-                          .groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms")))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = [x.values for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(
+                pa.array([x.field(k).to_numpy(zero_copy_only=False).astype(t).tobytes() for x in terms], pa.binary()) for k, t in (("term", np.int64), ("texts", np.float64)))],
+                ["doc_id", "terms", "texts"])
+
+    listed = work.store(queries.dropDuplicates(["doc_id"]).mapInArrow(_query_terms, "query_id long, term long")
+                        .join(counts.where("term != 0").select("term", "texts"), "term")
+                        .groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", "texts"))))
+                        .mapInArrow(packed, "doc_id long, terms binary, texts binary"))
 
     def answer(index: BlockIndex, batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
-        for own_id, terms in zip(batch.column("doc_id").to_pylist(), batch.column("terms")):
-            terms = terms.values
-            ids, scores = index.search(own_id, terms.field("term").to_numpy(), terms.field("weight").to_numpy(), wanted)
-            found.append((np.full(len(ids), own_id), np.arange(1, len(ids) + 1), ids, scores))
-        query, _, ids, scores = (np.concatenate(x) for x in zip(*found))
-        return pa.RecordBatch.from_arrays([pa.array(query), pa.array(ids), pa.array(scores)], ["query_id", "doc_id", "score"])
-
-    kind = "array<struct<term:bigint,weight:double>>"
+        for own_id, terms, held in zip(*(batch.column(x).to_pylist() for x in ("doc_id", "terms", "texts"))):
+            held = np.frombuffer(held, np.float64)
+            ids, scores = index.search(own_id, np.frombuffer(terms, np.int64), np.log1p((texts - held + 0.5) / (held + 0.5)), wanted)
+            found.append((np.full(len(ids), own_id), ids, scores))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["query_id", "doc_id", "score"])
+
+    none = F.lit(None)
     answers = search_shards(
-        documents.select("doc_id", "text", F.lit(None).cast(kind).alias("terms")),
-        weighted.select(F.col("query_id").alias("doc_id"), F.lit(None).cast("string").alias("text"), F.col("terms").cast(kind).alias("terms")),
-        SHARD_DOCUMENTS, lambda rows: BlockIndex(rows, max(1.0, words / max(1, texts))), answer, "query_id long, doc_id long, score double")
+        documents.select("doc_id", "text", none.cast("binary").alias("terms"), none.cast("binary").alias("texts")),
+        listed.select("doc_id", none.cast("string").alias("text"), "terms", "texts"),
+        SHARD_DOCUMENTS, _read, lambda parts: BlockIndex(parts, max(1.0, words / max(1, texts))), answer, "query_id long, doc_id long, score double")
     return best_of_all(answers, "query_id", [F.desc("score"), "doc_id"], wanted).select("query_id", "rank", "doc_id", "score")

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 from bazaar.llm.text_arrays import key_borders
 
 
-def search_shards(rows: DataFrame, queries: DataFrame, shard_rows: int, index: Callable[[pa.Table], object],
+def search_shards(rows: DataFrame, queries: DataFrame, shard_rows: int, read: Callable[[pa.RecordBatch], object], index: Callable[[list], object],
                   answer: Callable[[object, pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Answer all queries on all shards.
 
-    ``rows`` and ``queries`` have the same columns, with an id first. ``index`` makes an index of
-    one shard's rows; ``answer`` gives a batch of queries' answers from it, with ``schema``.
+    ``rows`` and ``queries`` have the same columns, with an id first. ``read`` takes what an index
+    needs from a batch of rows, and ``index`` makes one of all that was read in a shard; ``answer`` gives a batch of queries' answers from it, with ``schema``.
     """
     shards = -(-rows.count() // shard_rows) or 1
     id_column = rows.columns[0]
@@ -33,10 +33,10 @@ def search_shards(rows: DataFrame, queries: DataFrame, shard_rows: int, index: C
                 if part.column(0)[0].as_py() != shard:
                     shard, waiting, built = part.column(0)[0].as_py(), [], None
                 if not part.column(1)[0].as_py():
-                    waiting.append(part)
+                    waiting.append(read(part))
                 elif waiting or built is not None:
                     if built is None:
-                        built, waiting = index(pa.Table.from_batches(waiting)), []
+                        built, waiting = index(waiting), []
                     yield answer(built, part)
 
     return dealt.repartition(max(shards, 1), "shard").sortWithinPartitions("shard", "is_query").mapInArrow(search, schema)
