@@ -24,8 +24,10 @@ from bazaar.llm.text_arrays import NOT_SPACE, text_slices, word_hashes, words_of
 WINDOW = 4096
 #: Tokens that a task buffers before it fills windows.
 BUFFER_TOKENS = 4_000_000
+#: Bytes of text whose words are looked up together.
+TEXT_AT_ONCE = 2 << 20
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 #: A special token that parts words tokenised together.
 SEPARATOR = "<|startoftext|>"
 WORDS_AT_ONCE = 200
@@ -216,7 +218,7 @@ def pack(documents: DataFrame, tokenizer_file: str = TOKENIZER, id_column: str =
 
         for batch in batches:
             schema, batch_names = batch.column(0).type, batch.column(0).to_pylist()
-            for first, data, texts in text_slices(batch.column(1)):
+            for first, data, texts in text_slices(batch.column(1), TEXT_AT_ONCE):
                 ids, borders = tokenizer.ids_of(data, texts)
                 for i, (a, b) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist())):
                     waiting.append((len(names), 0, np.append(ids[a:b], np.uint16(END_ID))))

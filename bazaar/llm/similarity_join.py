@@ -28,8 +28,8 @@ FANOUT = 8
 #: Shingles in a chunk of a meeting place, by which bitmaps and by which whole sets meet.
 BITMAP_CHUNK = 4_000_000
 SET_CHUNK = 500_000
-#: Candidate pairs of tree nodes compared at a time.
-PAIRS_AT_ONCE = 100_000
+#: Bytes of bitmaps compared at a time.
+COMPARED_BYTES = 8 << 20
 SIMILAR_PERCENT = 80
 
 _SALTS = np.random.default_rng(7).integers(1, 1 << 63, (2, MEETINGS), dtype=np.uint64)
@@ -101,11 +101,11 @@ def possible_pairs(bitmaps: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
         at = np.arange(0, len(low), FANOUT)
         levels.append((np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.maximum.reduceat(beyond, at)))
     pairs = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
-    found = []
+    found, most = [], max(FANOUT, COMPARED_BYTES // bitmaps[0].nbytes)
     while pairs:
         depth, a, b = pairs.pop()
-        if len(a) > PAIRS_AT_ONCE:
-            pairs += [(depth, a[k:k + PAIRS_AT_ONCE], b[k:k + PAIRS_AT_ONCE]) for k in range(0, len(a), PAIRS_AT_ONCE)]
+        if len(a) > most:
+            pairs += [(depth, a[k:k + most], b[k:k + most]) for k in range(0, len(a), most)]
             continue
         bits, low, high, beyond = levels[depth]
         small = (100 * high[a] >= SIMILAR_PERCENT * low[b]) & (100 * high[b] >= SIMILAR_PERCENT * low[a])
