@@ -24,10 +24,8 @@ from bazaar.llm.text_arrays import NOT_SPACE, text_slices, word_hashes, words_of
 WINDOW = 4096
 #: Tokens that a task buffers before it fills windows.
 BUFFER_TOKENS = 4_000_000
-#: Bytes of text whose words are looked up together.
-TEXT_AT_ONCE = 2 << 20
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 250_000
 #: A special token that parts words tokenised together.
 SEPARATOR = "<|startoftext|>"
 WORDS_AT_ONCE = 200
@@ -45,11 +43,12 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(os.path.expandvars(file))
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
-        self._forget()
+        self.forget()
 
-    def _forget(self):
+    def forget(self) -> None:
+        """Free the words known so far."""
         self.known: dict[int, int] = {}
-        self.ids, self.borders = np.zeros(1 << 20, np.uint16), np.zeros(1 << 18, np.int64)
+        self.ids, self.borders = np.zeros(1 << 16, np.uint16), np.zeros(1 << 14, np.int64)
 
     def _tokenise(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words, one after the other, and how many each has; few long texts are quicker than many short ones."""
@@ -74,7 +73,7 @@ class WordTokenizer:
         begin, end, first = words_of(data, borders, NOT_SPACE)
         hashes, sample, word = np.unique(word_hashes(data, begin, end, fold=False), return_index=True, return_inverse=True)
         if len(self.known) > KNOWN_WORDS:
-            self._forget()
+            self.forget()
         at = np.array(list(map(self.known.get, hashes.tolist(), repeat(-1))), np.int64)
         new = np.flatnonzero(at < 0)
         if len(new):
@@ -218,7 +217,7 @@ def pack(documents: DataFrame, tokenizer_file: str = TOKENIZER, id_column: str =
 
         for batch in batches:
             schema, batch_names = batch.column(0).type, batch.column(0).to_pylist()
-            for first, data, texts in text_slices(batch.column(1), TEXT_AT_ONCE):
+            for first, data, texts in text_slices(batch.column(1)):
                 ids, borders = tokenizer.ids_of(data, texts)
                 for i, (a, b) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist())):
                     waiting.append((len(names), 0, np.append(ids[a:b], np.uint16(END_ID))))
@@ -235,6 +234,7 @@ def pack(documents: DataFrame, tokenizer_file: str = TOKENIZER, id_column: str =
         if waiting:
             packer.finish(packer.fill(waiting))
             yield rows()
+        tokenizer.forget()  # the next task of this worker may need its memory for other work
 
     id_type = documents.schema[id_column].dataType.simpleString()
     return documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(

@@ -61,6 +61,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         last = max(first + 1, int(np.searchsorted(borders, borders[first] + limit, "right")) - 1)
         yield first, data[borders[first]:borders[last]], borders[first:last + 1] - borders[first]
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def words_of(data: np.ndarray, borders: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
