@@ -28,10 +28,7 @@ def dated_addresses(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFram
 def address_history(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """One row per person and address version with its validity period."""
     rows = dated_addresses(stg_customers, stg_orders)
-    prev = previous_in_group(rows, "customer_unique_id", "order_purchase_timestamp", "order_id")
-    prev_address = rows.select(F.col("order_id").alias("prev_order_id"),
-                               *[F.col(c).alias(f"prev_{c}") for c in ADDRESS])
-    flagged = prev.join(prev_address, "prev_order_id", "left")
+    flagged = previous_in_group(rows, "customer_unique_id", "order_purchase_timestamp", "order_id", ADDRESS)
     same = F.lit(True)
     for c in ADDRESS:
         same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))

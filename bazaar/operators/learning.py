@@ -32,7 +32,8 @@ def split_by_key(df: DataFrame, key: str, buckets: int = HOLDOUT_BUCKETS):
     return df.where(b != 0), df.where(b == 0)
 
 
-def _fit_and_score(df: DataFrame, key: str, categorical, numeric, max_iter: int = 50) -> DataFrame:
+def _fit_and_score(df: DataFrame, key: str, categorical, numeric, max_iter: int = 50, match_rate: bool = False) -> DataFrame:
+    """Fit on the training keys and score the held-out ones; ``match_rate`` predicts the event as often as it happens."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in categorical]
     encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical],
                             outputCols=[f"{c}__vec" for c in categorical], handleInvalid="keep")
@@ -44,8 +45,13 @@ def _fit_and_score(df: DataFrame, key: str, categorical, numeric, max_iter: int
     train, held_out = split_by_key(df.checkpoint(eager=True), key)
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
     scored = model.transform(held_out)
+    threshold = 0.5
+    if match_rate:  # few rows of a rare event reach a probability of one half
+        share = train.agg(F.avg("label")).first()[0] or 0.0
+        threshold = model.transform(train).select(F.percentile_approx(
+            vector_to_array("probability")[1], F.lit(1 - share), 10_000)).first()[0]
     return scored.select(key, F.col("label").cast("int").alias("label"),
-                         F.col("prediction").cast("int").alias("prediction"),
+                         (vector_to_array("probability")[1] > F.lit(threshold)).cast("int").alias("prediction"),
                          vector_to_array("probability")[1].alias("probability"))
 
 
@@ -77,7 +83,7 @@ def delivery_delay_model(stg_orders: DataFrame, stg_customers: DataFrame, stg_pa
     features = delivery_delay_features(stg_orders, stg_customers, stg_payments)
     return _fit_and_score(features, "order_id", ["payment_type", "state"],
                           ["promised_days", "purchase_month", "purchase_weekday", "purchase_hour",
-                           "amount", "n_payments", "installments"])
+                           "amount", "n_payments", "installments"], match_rate=True)
 
 
 def repeat_purchase_features(stg_orders: DataFrame, stg_customers: DataFrame,

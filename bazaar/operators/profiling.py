@@ -72,7 +72,7 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
 
 def value_frequencies(df: DataFrame, col: str) -> DataFrame:
     """Rows per stored value, largest first; NULL is one value."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows")).orderBy(F.desc("n_rows"))
+    return df.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows")).orderBy(F.desc("n_rows"), col)
 
 
 def dirty_strings(df: DataFrame, col: str, placeholders=("", "none"), keep=()) -> DataFrame:
@@ -119,10 +119,13 @@ def rows_with_value(df: DataFrame, col: str, value) -> DataFrame:
 
 
 def repeated_keys(df: DataFrame, keys, count_col: str = "n_rows") -> DataFrame:
-    """Keys found in two or more rows, with counts, most first."""
+    """Keys found in two or more rows, with counts, most first.
+
+    Most keys share a count, so the keys themselves spread the sort over partitions.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-            .where(F.col(count_col) > 1).orderBy(F.desc(count_col)))
+            .where(F.col(count_col) > 1).orderBy(F.desc(count_col), *keys))
 
 
 def orphan_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str = None) -> DataFrame:
@@ -178,7 +181,7 @@ def violation_gaps(df: DataFrame, earlier: str, later: str, key: str = "order_id
                     hours_between(later, earlier).alias("diff_hours"),
                     days_between(later, earlier).alias("diff_days"),
                     *keep, earlier, later)
-            .orderBy(F.desc("diff_days")))
+            .orderBy(F.desc("diff_days"), key))
 
 
 def sequence_summary(df: DataFrame, milestones: dict = None) -> DataFrame:

@@ -158,8 +158,8 @@ def order_milestone_durations(orders: DataFrame) -> DataFrame:
         days_between("order_delivered_carrier_date", "order_delivered_customer_date").alias("deliver_days"))
 
 
-def previous_in_group(df: DataFrame, group: str, ts: str, key: str) -> DataFrame:
-    """Adds ``prev_<key>`` and ``prev_<ts>``: the previous row of the group in (ts, key) order.
+def previous_in_group(df: DataFrame, group: str, ts: str, key: str, carry=()) -> DataFrame:
+    """Adds ``prev_<column>`` for key, ts and the ``carry`` columns: the previous row of the group in (ts, key) order.
 
     Computed in two levels so that a group holding a large share of rows is
     never sorted in one task. Rows are range-partitioned on (group, ts, key),
@@ -182,16 +182,14 @@ def previous_in_group(df: DataFrame, group: str, ts: str, key: str) -> DataFrame
     ranged = (df.repartitionByRange(n, group, ts, key).withColumn("__piece", F.spark_partition_id())
               .checkpoint(eager=True))
     w_piece = Window.partitionBy(group, "__piece").orderBy(ts, key)
-    rows = ranged.withColumns({f"prev_{key}": F.lag(key).over(w_piece), f"prev_{ts}": F.lag(ts).over(w_piece)})
-    last = ranged.groupBy(group, "__piece").agg(F.max(F.struct(ts, key)).alias("__last"))
+    row = F.struct(ts, key, *carry)
+    rows = ranged.withColumn("__prev", F.lag(row).over(w_piece))
+    last = ranged.groupBy(group, "__piece").agg(F.max(row).alias("__last"))
     carried = last.select(group, "__piece", F.lag("__last").over(
         Window.partitionBy(group).orderBy("__piece")).alias("__carry"))
     rows = rows.join(carried, [group, "__piece"], "left")
-    return rows.select(
-        *[c for c in df.columns],
-        F.coalesce(F.col(f"prev_{key}"), F.col(f"__carry.{key}")).alias(f"prev_{key}"),
-        F.coalesce(F.col(f"prev_{ts}"), F.col(f"__carry.{ts}")).alias(f"prev_{ts}"),
-    )
+    rows = rows.withColumn("__prev", F.coalesce("__prev", "__carry"))
+    return rows.select(*df.columns, *[F.col(f"__prev.{c}").alias(f"prev_{c}") for c in (key, ts, *carry)])
 
 
 def repurchase_intervals(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:

@@ -18,13 +18,14 @@ Line rules:
 from pyspark.sql import Column, DataFrame, functions as F
 
 from bazaar.schemas import ORDER_CSV_HEADER, RAW_ORDERS
+from bazaar.sources.tables import read_stored
 
 N_FIELDS = len(RAW_ORDERS.fields)
 ORDER_COLUMNS = [f.name for f in RAW_ORDERS.fields]
 TIMESTAMP_COLUMNS = ORDER_COLUMNS[3:]
 
-# A comma followed by an even number of double quotes up to the end of the line lies outside quotes.
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma outside quotes while a line is split: two code points that no text may hold.
+FIELD_END = "\ufdd0\ufdd1"
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
@@ -32,6 +33,16 @@ def _clean(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
 
 
+def _split_fields(line: Column) -> Column:
+    """Split on commas outside double quotes: those with an even number of quotes after them.
+
+    The parts between quotes are looked at once each, so the time grows with the line's length only.
+    """
+    from_end = F.transform(F.reverse(F.split(line, '"', -1)), lambda part, quotes: F.when(
+        quotes % 2 == 0, F.replace(part, F.lit(","), F.lit(FIELD_END))).otherwise(part))
+    return F.split(F.array_join(F.reverse(from_end), '"'), FIELD_END, -1)
+
+
 def _valid_timestamp(text: Column) -> Column:
     """True for a real date-time written exactly as yyyy-MM-dd HH:mm:ss (2017-02-30 fails)."""
     return F.coalesce(text.rlike(TIMESTAMP_TEXT) & text.try_cast("timestamp_ntz").isNotNull(), F.lit(False))
@@ -40,7 +51,7 @@ def _valid_timestamp(text: Column) -> Column:
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Classify every line: adds ``kind`` (blank, header, good, bad), ``reason`` and typed fields."""
     clean = _clean(F.col("line"))
-    fields = F.transform(F.split(clean, SPLIT_OUTSIDE_QUOTES, -1),
+    fields = F.transform(_split_fields(clean),
                          lambda f: F.nullif(F.regexp_replace(f, '^"(.*)"$', "$1"), F.lit("")))
     # The split runs once per line inside a generator: filters and projections above it
     # read its output instead of re-evaluating the regular expression for every field.
@@ -88,14 +99,6 @@ def append_new_orders(rows: DataFrame, table_path: str) -> DataFrame:
     A rerun over the same files finds every order id already present and adds nothing.
     """
     spark = rows.sparkSession
-    if _exists(spark, table_path):
-        existing = spark.read.parquet(table_path).select("order_id")
-        rows = rows.join(existing, "order_id", "left_anti")
-    rows.write.mode("append").parquet(table_path)
-    return spark.read.parquet(table_path)
-
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    existing = read_stored(spark, table_path, rows.schema).select("order_id")
+    rows.join(existing, "order_id", "left_anti").write.mode("append").parquet(table_path)
+    return read_stored(spark, table_path, rows.schema)

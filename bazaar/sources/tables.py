@@ -1,6 +1,6 @@
 """Scans of the raw tables (bronze), by name, with declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.schemas import RAW_SCHEMAS
 
@@ -48,6 +48,17 @@ def ingest_csv(spark: SparkSession, path: str, schema, mode: str = "PERMISSIVE")
             .csv(path))
 
 
-def with_literal(df: DataFrame, **cols) -> DataFrame:
-    """Append literal columns (for example a layer name) to a result."""
-    return df.withColumns({k: F.lit(v) for k, v in cols.items()})
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the storage that the path names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that a job keeps, with a declared schema; empty while nothing was stored.
+
+    A folder without data files is what an empty batch leaves behind, so the schema is never inferred.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

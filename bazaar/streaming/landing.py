@@ -8,30 +8,30 @@ id already loaded by an earlier batch is not loaded again.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from bazaar.schemas import ORDER_CSV_LINES
 from bazaar.sources import order_csv
+from bazaar.sources.tables import read_stored
 from bazaar.streaming.sources import read_raw_stream
 
 
-def _exists(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
+def _landed(spark: SparkSession, path: str, parse) -> DataFrame:
+    """What earlier batches stored of the rows that ``parse`` makes of lines; none is a valid answer."""
+    rows = parse(spark.createDataFrame([], ORDER_CSV_LINES))
+    return read_stored(spark, path, rows.withColumn("batch", F.lit(0)).schema)
+
+
 def load_csv_batch(lines: DataFrame, batch_id: int, target: str) -> None:
     """Parse one micro-batch of lines into ``target/orders`` and ``target/quarantine``."""
     spark = lines.sparkSession
     lines = lines.persist()
     _write_batch(order_csv.rejected_order_lines(lines), f"{target}/quarantine", batch_id)
-    new_rows = order_csv.good_order_rows(lines)
-    if _exists(spark, f"{target}/orders"):
-        earlier = spark.read.parquet(f"{target}/orders").where(F.col("batch") < batch_id).select("order_id")
-        new_rows = new_rows.join(earlier, "order_id", "left_anti")
+    earlier = _landed(spark, f"{target}/orders", order_csv.good_order_rows).where(F.col("batch") < batch_id)
+    new_rows = order_csv.good_order_rows(lines).join(earlier.select("order_id"), "order_id", "left_anti")
     _write_batch(new_rows, f"{target}/orders", batch_id)
     lines.unpersist()
 
@@ -47,8 +47,8 @@ def stream_order_csv(spark: SparkSession, source: str, target: str, checkpoint:
 
 
 def loaded_orders(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/orders").drop("batch")
+    return _landed(spark, f"{target}/orders", order_csv.good_order_rows).drop("batch")
 
 
 def quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/quarantine").drop("batch")
+    return _landed(spark, f"{target}/quarantine", order_csv.rejected_order_lines).drop("batch")

@@ -17,23 +17,20 @@ same files. An order contributes once it has both its order row and a
 qualifying payment, however late either arrives; no row is ever dropped.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bazaar.functions import month_start
 from bazaar.operators import marts, staging
 from bazaar.operators.incremental import N_BUCKETS, bucket_of, touched_buckets
 from bazaar.schemas import REVENUE_TYPES
+from bazaar.sources.tables import read_stored
 from bazaar.streaming.sources import read_raw_stream
 
 SUMS = ["revenue", "n_payments"] + [f"rev_{t}" for t in REVENUE_TYPES]
-
-
-def _exists(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+ORDERS = "order_id string, order_month timestamp_ntz, bucket int, batch bigint"
+MONEY = [c for c in SUMS if c != "n_payments"]
+PAYMENTS = f"order_id string, n_payments bigint, {', '.join(f'{c} decimal(22,2)' for c in MONEY)}, bucket int, batch bigint"
+MONTHLY = f"order_month timestamp_ntz, total_orders bigint, n_payments bigint, {', '.join(f'{c} decimal(38,2)' for c in MONEY)}, version bigint"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, n_buckets: int) -> None:
@@ -63,17 +60,17 @@ def apply_revenue_batch(batch: DataFrame, batch_id: int, state: str, n_buckets:
         "is_payment_value_valid"))
     v = F.col("payment_value")
     pay_sums = payments.groupBy("order_id").agg(
-        F.sum(v).alias("revenue"), F.count(F.lit(1)).alias("n_payments"),
-        *[F.coalesce(F.sum(F.when(F.col("payment_type") == t, v)), F.lit(0)).alias(f"rev_{t}")
+        F.sum(v).cast("decimal(22,2)").alias("revenue"), F.count(F.lit(1)).alias("n_payments"),
+        *[F.coalesce(F.sum(F.when(F.col("payment_type") == t, v)), F.lit(0)).cast("decimal(22,2)").alias(f"rev_{t}")
           for t in REVENUE_TYPES])
     _write_batch(orders, f"{state}/orders", batch_id, n_buckets)
     _write_batch(pay_sums, f"{state}/payments", batch_id, n_buckets)
 
     touched = orders.select("order_id").unionByName(pay_sums.select("order_id")).distinct()
     buckets = touched_buckets(touched, "order_id", n_buckets)
-    all_orders = (spark.read.parquet(f"{state}/orders").where(F.col("bucket").isin(buckets)).drop("bucket")
+    all_orders = (read_stored(spark, f"{state}/orders", ORDERS).where(F.col("bucket").isin(buckets)).drop("bucket")
                   .join(touched, "order_id", "left_semi"))
-    all_pays = (spark.read.parquet(f"{state}/payments").where(F.col("bucket").isin(buckets)).drop("bucket")
+    all_pays = (read_stored(spark, f"{state}/payments", PAYMENTS).where(F.col("bucket").isin(buckets)).drop("bucket")
                 .join(touched, "order_id", "left_semi"))
     before_o, before_p = all_orders.where(F.col("batch") < batch_id), all_pays.where(F.col("batch") < batch_id)
     upto_o, upto_p = all_orders.where(F.col("batch") <= batch_id), all_pays.where(F.col("batch") <= batch_id)
@@ -81,14 +78,11 @@ def apply_revenue_batch(batch: DataFrame, batch_id: int, state: str, n_buckets:
     old = _contribution(before_o.drop("batch"), _per_order(before_p))
     delta = new.unionByName(old.select("order_month", *[(-F.col(c)).alias(c) for c in ["total_orders"] + SUMS]))
 
-    parts = [delta]
-    if _exists(spark, f"{state}/monthly"):
-        versions = spark.read.parquet(f"{state}/monthly").where(F.col("version") < batch_id)
-        latest = versions.agg(F.max("version")).first()[0]
-        if latest is not None:
-            parts.append(versions.where(F.col("version") == latest).drop("version"))
-    summed = (reduce(DataFrame.unionByName, parts).groupBy("order_month")
-              .agg(*[F.sum(c).alias(c) for c in ["total_orders"] + SUMS])
+    versions = read_stored(spark, f"{state}/monthly", MONTHLY).where(F.col("version") < batch_id)
+    latest = versions.agg(F.max("version")).first()[0]
+    earlier = versions.where(F.col("version") == F.lit(latest)).drop("version")
+    summed = (delta.unionByName(earlier).groupBy("order_month")
+              .agg(*[F.sum(c).cast("decimal(38,2)" if c in MONEY else "bigint").alias(c) for c in ["total_orders"] + SUMS])
               .where(F.col("total_orders") > 0))
     (summed.withColumn("version", F.lit(batch_id)).coalesce(1).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{state}/monthly"))
@@ -97,9 +91,9 @@ def apply_revenue_batch(batch: DataFrame, batch_id: int, state: str, n_buckets:
 
 def monthly_revenue_table(spark: SparkSession, state: str) -> DataFrame:
     """The monthly revenue mart from the latest version of the maintained sums."""
-    versions = spark.read.parquet(f"{state}/monthly")
+    versions = read_stored(spark, f"{state}/monthly", MONTHLY)
     latest = versions.agg(F.max("version")).first()[0]
-    sums = versions.where(F.col("version") == latest)
+    sums = versions.where(F.col("version") == F.lit(latest))
     shaped = sums.select(
         "order_month", F.col("total_orders").cast("long").alias("total_orders"),
         F.col("revenue").cast("decimal(22,2)").alias("total_revenue"),

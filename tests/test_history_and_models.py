@@ -46,6 +46,9 @@ def test_delivery_delay_model_beats_chance(spark, sf001):
     m = learning.evaluate(scored).first()
     assert m["n"] > 0 and m["auc"] > 0.7
     assert m["accuracy"] >= m["majority_accuracy"] - 0.01
+    caught = scored.where("label = 1").agg({"prediction": "avg"}).first()[0]
+    alarms = scored.where("label = 0").agg({"prediction": "avg"}).first()[0]
+    assert caught > 0.3 and caught > 3 * alarms  # a constant answer fails
 
 
 def test_repeat_purchase_model_scores_held_out_persons(spark, sf001):
@@ -57,6 +60,9 @@ def test_repeat_purchase_model_scores_held_out_persons(spark, sf001):
     assert all(0.0 <= r["probability"] <= 1.0 for r in rows)
     m = learning.evaluate(scored).first()
     assert m["accuracy"] >= m["majority_accuracy"] - 0.01
+    caught = scored.where("label = 1").agg({"prediction": "avg"}).first()[0]
+    alarms = scored.where("label = 0").agg({"prediction": "avg"}).first()[0]
+    assert caught > 0.3 and caught > 3 * alarms  # a constant answer fails
 
 
 def test_previous_in_group_splits_a_hot_group_on_one_day(spark):
