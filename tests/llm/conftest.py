@@ -1,0 +1,12 @@
+"""Lets the Python workers of the test session import the library."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+
+@pytest.fixture(scope="session", autouse=True)
+def library_on_workers(spark):
+    paths = [str(Path(__file__).resolve().parents[2]), *filter(None, [os.environ.get("PYTHONPATH")])]
+    spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(paths)
