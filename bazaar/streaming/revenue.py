@@ -4,8 +4,7 @@ Orders and payments arrive on one stream (a union of both sources), in any
 relative order. Per micro-batch ``N``:
 
 1. the batch's orders (order id, purchase month) and its qualifying payments,
-   summed per order, are stored under folders for batch ``N``, bucketed by a
-   hash of the order id so that step 2 reads only the buckets it needs;
+   summed per order, are stored as version ``N`` of the stream's state;
 2. for the orders the batch touches, their contribution to the monthly sums
    is computed from all batches before ``N`` and from all batches up to ``N``;
 3. the difference is added to the previous version of the monthly sums,
@@ -15,28 +14,35 @@ Every step reads only batches before ``N`` plus the batch itself and every
 write is keyed by ``N``, so replaying a batch after a failure rewrites the
 same files. An order contributes once it has both its order row and a
 qualifying payment, however late either arrives; no row is ever dropped.
+Every ``COMPACT_EVERY`` batches the state is compacted to one row per order, so
+a batch reads a bounded number of versions however long the stream runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from bazaar.functions import month_start
 from bazaar.operators import marts, staging
-from bazaar.operators.incremental import N_BUCKETS, bucket_of, touched_buckets
 from bazaar.schemas import REVENUE_TYPES
-from bazaar.sources.tables import read_stored
+from bazaar.sources import versions
 from bazaar.streaming.sources import read_raw_stream
 
 SUMS = ["revenue", "n_payments"] + [f"rev_{t}" for t in REVENUE_TYPES]
-ORDERS = "order_id string, order_month timestamp_ntz, bucket int, batch bigint"
 MONEY = [c for c in SUMS if c != "n_payments"]
-PAYMENTS = f"order_id string, n_payments bigint, {', '.join(f'{c} decimal(22,2)' for c in MONEY)}, bucket int, batch bigint"
-MONTHLY = f"order_month timestamp_ntz, total_orders bigint, n_payments bigint, {', '.join(f'{c} decimal(38,2)' for c in MONEY)}, version bigint"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, n_buckets: int) -> None:
-    (df.withColumns({"bucket": bucket_of("order_id", n=n_buckets), "batch": F.lit(batch_id)})
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "batch").parquet(path))
+def _schema(**types: str) -> StructType:
+    schema = StructType()
+    for name, kind in types.items():
+        schema.add(name, kind)
+    return schema
+
+
+ORDERS = _schema(order_id="string", order_month="timestamp_ntz")
+PAYMENTS = _schema(order_id="string", n_payments="long", **dict.fromkeys(MONEY, "decimal(22,2)"))
+MONTHLY = _schema(order_month="timestamp_ntz", total_orders="long", n_payments="long", **dict.fromkeys(MONEY, "decimal(38,2)"))
+#: Batches after which the state is compacted.
+COMPACT_EVERY = 32
 
 
 def _contribution(months: DataFrame, pays: DataFrame) -> DataFrame:
@@ -47,10 +53,10 @@ def _contribution(months: DataFrame, pays: DataFrame) -> DataFrame:
 
 
 def _per_order(pays: DataFrame) -> DataFrame:
-    return pays.groupBy("order_id").agg(*[F.sum(c).alias(c) for c in SUMS])
+    return pays.groupBy("order_id").agg(*[F.sum(c).cast(PAYMENTS[c].dataType).alias(c) for c in SUMS])
 
 
-def apply_revenue_batch(batch: DataFrame, batch_id: int, state: str, n_buckets: int = N_BUCKETS) -> None:
+def apply_revenue_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     """Fold one micro-batch of the union stream into the monthly sums (see module docstring)."""
     spark = batch.sparkSession
     batch = batch.persist()
@@ -63,37 +69,34 @@ def apply_revenue_batch(batch: DataFrame, batch_id: int, state: str, n_buckets:
         F.sum(v).cast("decimal(22,2)").alias("revenue"), F.count(F.lit(1)).alias("n_payments"),
         *[F.coalesce(F.sum(F.when(F.col("payment_type") == t, v)), F.lit(0)).cast("decimal(22,2)").alias(f"rev_{t}")
           for t in REVENUE_TYPES])
-    _write_batch(orders, f"{state}/orders", batch_id, n_buckets)
-    _write_batch(pay_sums, f"{state}/payments", batch_id, n_buckets)
+    versions.append(orders, f"{state}/orders", batch_id)
+    versions.append(pay_sums, f"{state}/payments", batch_id)
+
+    def stored(name: str, schema: StructType, before: int) -> DataFrame:
+        return versions.read(spark, f"{state}/{name}", schema, before).drop("version")
 
     touched = orders.select("order_id").unionByName(pay_sums.select("order_id")).distinct()
-    buckets = touched_buckets(touched, "order_id", n_buckets)
-    all_orders = (read_stored(spark, f"{state}/orders", ORDERS).where(F.col("bucket").isin(buckets)).drop("bucket")
-                  .join(touched, "order_id", "left_semi"))
-    all_pays = (read_stored(spark, f"{state}/payments", PAYMENTS).where(F.col("bucket").isin(buckets)).drop("bucket")
-                .join(touched, "order_id", "left_semi"))
-    before_o, before_p = all_orders.where(F.col("batch") < batch_id), all_pays.where(F.col("batch") < batch_id)
-    upto_o, upto_p = all_orders.where(F.col("batch") <= batch_id), all_pays.where(F.col("batch") <= batch_id)
-    new = _contribution(upto_o.drop("batch"), _per_order(upto_p))
-    old = _contribution(before_o.drop("batch"), _per_order(before_p))
+    before_o, before_p, upto_o, upto_p = (
+        stored(name, schema, before).join(touched, "order_id", "left_semi")
+        for before in (batch_id, batch_id + 1) for name, schema in (("orders", ORDERS), ("payments", PAYMENTS)))
+    new = _contribution(upto_o, _per_order(upto_p))
+    old = _contribution(before_o, _per_order(before_p))
     delta = new.unionByName(old.select("order_month", *[(-F.col(c)).alias(c) for c in ["total_orders"] + SUMS]))
 
-    versions = read_stored(spark, f"{state}/monthly", MONTHLY).where(F.col("version") < batch_id)
-    latest = versions.agg(F.max("version")).first()[0]
-    earlier = versions.where(F.col("version") == F.lit(latest)).drop("version")
+    earlier = stored("monthly", MONTHLY, batch_id)
     summed = (delta.unionByName(earlier).groupBy("order_month")
               .agg(*[F.sum(c).cast("decimal(38,2)" if c in MONEY else "bigint").alias(c) for c in ["total_orders"] + SUMS])
               .where(F.col("total_orders") > 0))
-    (summed.withColumn("version", F.lit(batch_id)).coalesce(1).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{state}/monthly"))
+    versions.append(summed.coalesce(1), f"{state}/monthly", batch_id, whole=True)
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        versions.append(stored("orders", ORDERS, batch_id + 1), f"{state}/orders", batch_id, whole=True)
+        versions.append(_per_order(stored("payments", PAYMENTS, batch_id + 1)), f"{state}/payments", batch_id, whole=True)
     batch.unpersist()
 
 
 def monthly_revenue_table(spark: SparkSession, state: str) -> DataFrame:
     """The monthly revenue mart from the latest version of the maintained sums."""
-    versions = read_stored(spark, f"{state}/monthly", MONTHLY)
-    latest = versions.agg(F.max("version")).first()[0]
-    sums = versions.where(F.col("version") == F.lit(latest))
+    sums = versions.read(spark, f"{state}/monthly", MONTHLY)
     shaped = sums.select(
         "order_month", F.col("total_orders").cast("long").alias("total_orders"),
         F.col("revenue").cast("decimal(22,2)").alias("total_revenue"),
@@ -119,10 +122,10 @@ def union_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
 
 
 def stream_monthly_revenue(spark: SparkSession, source: str, state: str, checkpoint: str,
-                           max_files_per_trigger: int = None, n_buckets: int = N_BUCKETS) -> DataFrame:
+                           max_files_per_trigger: int = None) -> DataFrame:
     """Drain the order and payment streams into the maintained monthly sums; return the mart."""
     query = (union_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(lambda df, i: apply_revenue_batch(df, i, state, n_buckets))
+             .foreachBatch(lambda df, i: apply_revenue_batch(df, i, state))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return monthly_revenue_table(spark, state)

@@ -2,12 +2,15 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.operators import incremental, marts, profiling, staging
 from bazaar.schemas import ORDER_CSV_HEADER, ORDER_CSV_LINES, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS
-from bazaar.sources import order_csv
+from bazaar.sources import order_csv, versions
 from bazaar.sources.sinks import run_folder
 from bazaar.streaming import landing, revenue, silver
 from conftest import assert_same_rows, rows_of
@@ -33,20 +36,54 @@ def test_order_fact_and_person_dimension_from_any_first_batch(spark, tables, fir
     root = run_folder(spark, "arrival")
     rest = [k for k in tables if k not in first]
     for i, part in enumerate((only(tables, *first), only(tables, *rest))):
-        fact = incremental.apply_order_batch(spark, f"{root}/o", i, part["orders"], part["payments"], part["customers"], 4)
-        people = incremental.apply_person_batch(spark, f"{root}/p", i, part["customers"], part["orders"], 4)
+        fact = incremental.apply_order_batch(spark, f"{root}/o", i, part["orders"], part["payments"], part["customers"])
+        people = incremental.apply_person_batch(spark, f"{root}/p", i, part["customers"], part["orders"])
     o, p, c = staging.stg_orders(tables["orders"]), staging.stg_payments(tables["payments"]), staging.stg_customers(tables["customers"])
     assert_same_rows(rows_of(fact), rows_of(marts.fct_orders(o, c, p).select(*incremental.FCT_INCREMENTAL_COLUMNS)))
     assert_same_rows(rows_of(people), rows_of(marts.dim_customers(c, o)))
 
 
-def test_revenue_stream_accepts_payments_first_and_tables_of_part_files(spark, tables):
+def test_an_interrupted_merge_loses_nothing_and_stored_files_stay(spark, tables):
+    path = run_folder(spark, "arrival")
+    first, second = tables["payments"].where("order_id < 'o2'"), tables["payments"].where("order_id >= 'o1'")
+    incremental.upsert_payments(first, path)
+    stored = {f: f.stat().st_mtime_ns for f in Path(urlparse(path).path).rglob("*.parquet")}
+    broken = F.when(F.col("order_id") == "o3", F.raise_error(F.lit("made up to fail"))).otherwise(F.col("order_id"))
+    with pytest.raises(Exception, match="made up to fail"):
+        incremental.upsert_payments(second.withColumn("order_id", broken), path)
+    assert_same_rows(rows_of(incremental.upserted_payments(spark, path)), rows_of(first))
+    for _ in range(2):
+        incremental.upsert_payments(second, path)
+        assert_same_rows(rows_of(incremental.upserted_payments(spark, path)), rows_of(tables["payments"]))
+    assert all(f.stat().st_mtime_ns == t for f, t in stored.items())
+    incremental.compact_payments(spark, path)
+    assert len({Path(urlparse(f).path).parent for f in incremental.upserted_payments(spark, path).inputFiles()}) == 1
+    assert_same_rows(rows_of(incremental.upserted_payments(spark, path)), rows_of(tables["payments"]))
+
+
+def test_newest_rows_of_a_key_count_before_and_after_compaction(spark):
+    path = run_folder(spark, "arrival")
+    changes = [[("a", 1), ("a", 2), ("b", 1)], [("a", 3)], [], [("c", 5), ("c", 6)]]
+    schema = spark.createDataFrame([], "k string, v int").schema
+    for rows in changes:
+        versions.append(spark.createDataFrame(rows, schema), path)
+    expected = [("a", 3), ("b", 1), ("c", 5), ("c", 6)]
+    newest = lambda: sorted(map(tuple, versions.read_newest(spark, path, schema, ["k"]).collect()))
+    assert newest() == expected
+    versions.compact(spark, path, schema, ["k"])
+    assert newest() == expected
+    versions.append(spark.createDataFrame([("b", 9)], schema), path)
+    assert newest() == [("a", 3), ("b", 9), ("c", 5), ("c", 6)]
+
+
+def test_revenue_stream_accepts_payments_first_and_tables_of_part_files(spark, tables, monkeypatch):
+    monkeypatch.setattr(revenue, "COMPACT_EVERY", 1)
     root = run_folder(spark, "arrival")
     tables["payments"].repartition(3).write.parquet(f"{root}/in/raw_payments.parquet")
-    early = revenue.stream_monthly_revenue(spark, f"{root}/in", f"{root}/state", f"{root}/checkpoint", n_buckets=4)
+    early = revenue.stream_monthly_revenue(spark, f"{root}/in", f"{root}/state", f"{root}/checkpoint")
     assert early.count() == 0
     tables["orders"].repartition(2).write.parquet(f"{root}/in/raw_orders.parquet")
-    late = revenue.stream_monthly_revenue(spark, f"{root}/in", f"{root}/state", f"{root}/checkpoint", n_buckets=4)
+    late = revenue.stream_monthly_revenue(spark, f"{root}/in", f"{root}/state", f"{root}/checkpoint")
     expected = marts.fct_monthly_revenue(staging.stg_orders(tables["orders"]), staging.stg_payments(tables["payments"]))
     assert_same_rows(rows_of(late), rows_of(expected))
     cleaned = silver.stream_stg_payments(spark, f"{root}/in", f"{root}/silver", f"{root}/checkpoint2")
