@@ -1,11 +1,11 @@
 """Declarative data-contract checks.
 
 Each ``check_*`` function returns the violations as a DataFrame; a check
-passes when it is empty. ``run_checks`` evaluates a whole suite into one small
+passes when it is empty. ``check_results`` evaluates a whole suite into one small
 result table with one row per check:
 
-* row-level checks (not-null, range, accepted values) of one table are fused
-  into one scan that keeps only the failing (check, value) pairs;
+* not-null and range checks of one table are counted in one aggregate, and
+  accepted-values checks group only the rows that fail one;
 * uniqueness checks are one grouped count each (partial aggregation on the
   map side, so a hot key costs no more than any other);
 * relationship checks group child and parent keys together in one count per
@@ -14,7 +14,7 @@ result table with one row per check:
   the same count answers that check too, and the parent key is shuffled once.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -93,7 +93,6 @@ class Check:
     lo: object = None
     hi: object = None
     inclusive: bool = True
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
     def column_name(self) -> str:
@@ -103,40 +102,34 @@ class Check:
 RESULT_SCHEMA = "model string, check_name string, column_name string, failures bigint, passed boolean"
 
 
-def _fused_row_level(df: DataFrame, model: str, checks) -> DataFrame:
-    """Not-null, range and accepted-values failure counts of one table from one scan.
+def _counted(rows: DataFrame, model: str, checks, counts) -> DataFrame:
+    """One result row per check from a single global aggregate (partial per partition)."""
+    entries = [F.struct(F.lit(ck.kind).alias("check_name"), F.lit(ck.column_name).alias("column_name"),
+                        n.cast("long").alias("failures")) for ck, n in zip(checks, counts)]
+    return (rows.agg(F.array(*entries).alias("__r")).select(F.inline("__r"))
+            .select(F.lit(model).alias("model"), "check_name", "column_name", "failures"))
+
+
+def _row_failures(df: DataFrame, model: str, checks) -> DataFrame:
+    """Failing rows of the not-null and range checks of one table, from one scan."""
+    fails = [F.col(ck.columns[0]).isNull() if ck.kind == "not_null"
+             else ~_in_range(ck.columns[0], ck.lo, ck.hi, ck.inclusive) for ck in checks]
+    return _counted(df, model, checks, [F.count_if(f) for f in fails])
+
 
-    Each row yields one (check, value) entry per check it fails, and the many
-    rows that fail nothing yield none. The entries are counted per (check,
-    value) with partial aggregation, so a check that fails on every row still
-    sends one row per partition through the shuffle. Not-null and range checks
-    count failing rows; an accepted-values check counts distinct unlisted values.
-    Unlike one ``count_distinct`` per accepted-values check, which makes Spark
-    copy every row once per such column, the table is read and shuffled once.
+def _unlisted_values(df: DataFrame, model: str, checks) -> DataFrame:
+    """Distinct unlisted values of the accepted-values checks of one table, from one scan.
+
+    Only rows that fail a check are looked at further, as (check, value) pairs with
+    partial aggregation, so a value that fails on every row still sends one row per
+    partition through the shuffle.
     """
-    entries = []
-    for i, ck in enumerate(checks):
-        col = ck.columns[0]
-        if ck.kind == "not_null":
-            fails, value = F.col(col).isNull(), F.lit(None).cast("string")
-        elif ck.kind == "accepted_range":
-            fails = F.col(col).isNotNull() & ~_in_range(col, ck.lo, ck.hi, ck.inclusive)
-            value = F.lit(None).cast("string")
-        else:  # accepted_values
-            fails, value = ~_accepted(col, ck.values), F.col(col).cast("string")
-        entries.append(F.when(fails, F.struct(F.lit(i).alias("i"), value.alias("v"))))
-    failed = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-    per_value = failed.groupBy(F.col("e.i").alias("i"), F.col("e.v").alias("v")).agg(
-        F.count(F.lit(1)).alias("n"))
-    # One row per check from a single global aggregate (partial per partition), no join needed.
-    counts = []
-    for i, ck in enumerate(checks):
-        mine = F.col("i") == i
-        n = F.count_if(mine) if ck.kind == "accepted_values" else F.sum(F.when(mine, F.col("n")))
-        counts.append(F.struct(F.lit(ck.kind).alias("check_name"), F.lit(ck.column_name).alias("column_name"),
-                               F.coalesce(n, F.lit(0)).cast("long").alias("failures")))
-    return (per_value.agg(F.array(*counts).alias("__r")).select(F.inline("__r"))
-            .select(F.lit(model).alias("model"), "check_name", "column_name", "failures"))
+    fails = [~_accepted(ck.columns[0], ck.values) for ck in checks]
+    pairs = F.array(*[F.when(f, F.struct(F.lit(i).alias("i"), F.col(ck.columns[0]).cast("string").alias("v")))
+                      for i, (ck, f) in enumerate(zip(checks, fails))])
+    distinct = (df.where(reduce(Column.__or__, fails)).select(F.explode(pairs).alias("e"))
+                .where(F.col("e").isNotNull()).select("e.i", "e.v").distinct())
+    return _counted(distinct, model, checks, [F.count_if(F.col("i") == i) for i in range(len(checks))])
 
 
 def _key_counts(df: DataFrame, column: str) -> DataFrame:
@@ -197,9 +190,10 @@ def check_results(tables: dict, checks) -> DataFrame:
     fused_unique = set()
     for model, cks in by_model.items():
         df = tables[model]
-        row_level = [ck for ck in cks if ck.kind in ("not_null", "accepted_range", "accepted_values")]
-        if row_level:
-            parts.append(_fused_row_level(df, model, row_level))
+        for kinds, count in ((("not_null", "accepted_range"), _row_failures), (("accepted_values",), _unlisted_values)):
+            own = [ck for ck in cks if ck.kind in kinds]
+            if own:
+                parts.append(count(df, model, own))
         for ck in cks:
             if ck.kind != "relationships":
                 continue
@@ -224,8 +218,3 @@ def check_results(tables: dict, checks) -> DataFrame:
     return (result.withColumn("passed", F.col("failures") == 0)
             .withColumn("__pos", position[key])
             .coalesce(1).sortWithinPartitions("__pos").drop("__pos"))
-
-
-def run_checks(tables: dict, checks) -> list:
-    """Evaluate a suite and bring the small result table to the driver as rows."""
-    return check_results(tables, checks).collect()

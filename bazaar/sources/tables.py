@@ -1,6 +1,7 @@
 """Scans of the raw tables (bronze), by name, with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bazaar.schemas import RAW_SCHEMAS
 
@@ -34,18 +35,22 @@ def order_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return scan_source(spark, folder, "order_csv_lines")
 
 
-def ingest_csv(spark: SparkSession, path: str, schema, mode: str = "PERMISSIVE") -> DataFrame:
-    """Load raw CSV files with a header into a DataFrame of the given schema, unchanged.
+def load_csv(spark: SparkSession, files: str, schema: StructType, target: str) -> DataFrame:
+    """Load CSV files with a header into a Parquet table as received; return the table.
 
-    Empty unquoted fields become NULL while a quoted empty string stays ''.
+    An empty field is NULL, while a quoted empty string stays ''. A line that doesn't fit the schema (a
+    value of another type, or too few or many fields) keeps the values that fit, and stands whole
+    in column ``rejected_line``, which is NULL for all others.
     """
-    return (spark.read.schema(schema)
+    rows = (spark.read.schema(StructType(list(schema.fields)).add("rejected_line", "string"))
+            .option("columnNameOfCorruptRecord", "rejected_line")
             .option("header", True)
-            .option("mode", mode)
-            .option("nullValue", "")
-            .option("emptyValue", "")
+            .option("escape", '"')
+            .option("nullValue", "\ufdd0")  # no text holds this code point, so '' is never taken for NULL
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .csv(path))
+            .csv(files))
+    rows.write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -93,3 +93,20 @@ def test_made_up_dirty_lines(spark):
     loaded = rows_of(order_csv.good_order_rows(df))
     assert [(r["order_id"], r["order_status"], r["file_name"], r["line_no"]) for r in loaded] == [
         ("a1", "delivered, late", "f1", 2)]
+
+
+def test_csv_load_keeps_lines_that_do_not_fit(spark):
+    # Made-up payment lines: a good one, a quoted empty and an empty type, a word for a number, a field too few and one too many.
+    from bazaar.schemas import RAW_PAYMENTS
+    from bazaar.sources.sinks import run_folder
+    from bazaar.sources.tables import load_csv
+    lines = ["order_id,payment_sequential,payment_type,payment_installments,payment_value", 'a,1,"say ""cash""",1,10.50',
+             'b,1,"",1,1.00', "c,1,,1,1.00", "d,one,boleto,1,1.00", "e,1,boleto,1", "f,1,boleto,1,1.00,9"]
+    run = run_folder(spark, "csv-load")
+    spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.text(f"{run}/files")
+    table = load_csv(spark, f"{run}/files", RAW_PAYMENTS, f"{run}/payments")
+    got = {r.order_id: r for r in table.collect()}
+    assert {k: r.payment_type for k, r in got.items() if not r.rejected_line} == {"a": 'say "cash"', "b": "", "c": None}
+    assert {k: r.rejected_line for k, r in got.items() if r.rejected_line} == {k: x for k, x in zip("def", lines[4:])}
+    assert got["d"].payment_sequential is None and got["d"].payment_type == "boleto"
+    assert table.where("rejected_line is not null").count() == 3
