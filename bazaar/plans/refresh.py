@@ -1,7 +1,7 @@
 """Batch refresh: publish silver, check it, write gold, check the written gold.
 
-Straight-line calls, no scheduler. Silver tables are written once as Parquet
-and published under their names; the checks and the marts read those files,
+Straight-line calls, no scheduler. Tables of both layers are written once as
+Parquet and published under their names; the checks and the marts read those files,
 so the raw tables are scanned once per refresh and lineage is cut between
 layers. The only data brought to the driver is the check summary.
 """
@@ -65,10 +65,13 @@ def refresh_silver(spark: SparkSession, raw: dict, target: str) -> DataFrame:
 
 
 def refresh_gold(spark: SparkSession, raw: dict, target: str, silver: dict = None) -> DataFrame:
-    """Rebuild and overwrite the marts whatever silver checks say; return the 35 gold check results."""
+    """Rebuild and overwrite the marts whatever silver checks say, and publish them by name.
+
+    Returns the 35 gold check results, stored under ``target/checks/gold``.
+    """
     if silver is None:
         silver = build_silver(raw)
-    gold = write_gold(silver, target)
+    gold = {name: publish_view(mart, name) for name, mart in write_gold(silver, target).items()}
     return _store_results(check_results(gold, GOLD_CHECKS), f"{target}/checks/gold")
 
 

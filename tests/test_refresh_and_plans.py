@@ -58,6 +58,12 @@ def test_refresh_silver_publishes_whole_tables(spark, sf001):
         assert_same_rows(rows_of(spark.table(name)), rows_of(expected))
 
 
+def test_refresh_gold_publishes_the_marts(spark, sf001):
+    assert quality.refresh_gold(spark, sf001).count() == 35
+    for name in refresh.GOLD:
+        assert_same_rows(rows_of(spark.table(name)), rows_of(getattr(gold, name)(spark, sf001)))
+
+
 def test_gold_checks_on_written_marts(spark, sf001):
     rows = {(r["model"], r["check_name"], r["column_name"]): r for r in rows_of(quality.gold_checks(spark, sf001))}
     assert len(rows) == 35
