@@ -3,21 +3,21 @@
 The tokens of every combination of source, language and topic are counted over the whole
 corpus. Iterative proportional fitting then rakes those counts until the shares of each trait
 meet their targets, and a combination's raked tokens against its own give the probability with
-which its documents are kept. Only the table of combinations, whose size the number of targets
-limits, reaches the driver.
+which its documents are kept. The combinations stay in a table with a row for each source, so
+that any number of sources can have a target each; the driver sees only sums by language and topic.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
+from bazaar.llm.storage import Workspace
 from bazaar.llm.text_arrays import NOT_SPACE, text_slices, word_hashes, words_of
 
 TRAITS = ("source", "lang", "topic")
-#: Named categories of a trait; all further ones count as one category without a name.
-CATEGORIES = 200
 TOPICS, TOPIC_BINS = 6, 256
 #: Documents that topics are learned from: those with the smallest hash of their id.
 TOPIC_DOCUMENTS = 4000
@@ -25,6 +25,8 @@ TOPIC_DOCUMENTS = 4000
 KEPT_TOKENS = 0.5
 #: 1 keeps the corpus as it is, 0 gives all categories of a trait the same share.
 EVENNESS = 0.7
+#: Passes over the combinations at most; few are needed unless the targets contradict each other.
+ROUNDS = 30
 
 
 def _word_bins(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,15 +75,13 @@ def text_traits(text: Column | str, topics: np.ndarray) -> Column:
     return traits(text)
 
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], kept: float = 0.0, rounds: int = 100) -> np.ndarray:
+def rake(cells: np.ndarray, targets: list[np.ndarray], most: np.ndarray | float = np.inf, rounds: int = 100) -> np.ndarray:
     """Scale an n-dimensional table until its sums along each dimension meet the targets, as shares of 1.
 
     Empty cells stay empty; targets of categories without tokens go to the others of their dimension.
-    With ``kept``, no cell grows beyond what it can give when that share of all is kept; where the
-    targets ask for more, they are met as closely as that allows.
+    No cell grows beyond ``most``; where the targets ask for more, they are met as closely as that allows.
     """
     table = cells / max(1e-300, cells.sum())
-    most = table / kept if kept else np.inf
     for _ in range(rounds):
         off = 0.0
         for k, target in enumerate(targets):
@@ -98,44 +98,97 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], kept: float = 0.0, rounds
 
 
 @dataclass
-class Mix:
-    """Probability of keeping a document, by the categories of its traits; None stands for all unnamed ones."""
-    categories: list[list[str | None]]
-    probability: np.ndarray
-
-    def column(self, *traits: Column) -> Column:
-        place = F.lit(0)
-        for names, trait in zip(self.categories, traits):
-            at = F.array_position(F.lit([x for x in names if x is not None]), trait)
-            place = place * len(names) + F.when(F.coalesce(at, F.lit(0)) > 0, at - 1).otherwise(len(names) - 1)
-        return F.element_at(F.lit(self.probability.ravel().tolist()), (place + 1).cast("int"))
-
-
-def calibrate(traits: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> Mix:
-    """Fit keeping probabilities from a table with ``TRAITS`` and tokens.
-
-    ``targets`` gives shares of tokens by trait and category. Without one, a trait's shares are
-    those of the corpus to the power of ``EVENNESS``. The expected tokens kept are ``KEPT_TOKENS``
-    of all, and nothing is repeated.
+class Scaling:
+    """Factors by language and topic, from which those of the sources follow."""
+    names: list[list[str | None]]
+    factors: np.ndarray
+    tokens: float
+    wanted: float
+    most: float
+
+    def scaled(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Source row, place in ``factors``, share of all tokens and growth of each combination, with every source at its target."""
+        lists = batch.column("cells")
+        row = pc.list_parent_indices(lists).to_numpy()
+        *traits, tokens = lists.flatten().flatten()
+        lang, topic = (pc.index_in(x, value_set=pa.array(n, pa.string())).to_numpy() for x, n in zip(traits, self.names))
+        place, share = lang * len(self.names[1]) + topic, tokens.to_numpy() / max(1.0, self.tokens)
+        target = batch.column("wanted").to_numpy() / max(1e-300, self.wanted)
+        factor, own = np.ones(len(target)), self.factors.ravel()[place]
+        for _ in range(50):  # a single step does unless combinations reach the most they can give
+            now = np.bincount(row, share * np.minimum(self.most, factor[row] * own), len(target))
+            step = np.where(now > 0, target / np.where(now > 0, now, 1), 1)
+            factor = np.minimum(factor * step, 1e100)
+            if self.most == np.inf or np.abs(step - 1).max(initial=0) < 1e-9:
+                break
+        return row, place, share, np.minimum(self.most, factor[row] * own)
+
+
+def _category(trait: str, value: Column, targets: dict[str, dict[str, float]] | None) -> Column:
+    """A trait's value; with targets for the trait, NULL for all values that they don't name."""
+    if not targets or trait not in targets:
+        return value
+    return F.when(value.isin([x for x in targets[trait] if x is not None]), value)
+
+
+def calibrate(traits: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+    """Fit the probability of keeping a document to every combination of ``TRAITS``, from a table with them and tokens.
+
+    ``targets`` gives shares of tokens by trait and category; the key None stands for all
+    categories without a name there. Without targets for a trait, each of its categories, NULL
+    included, has its share of the corpus to the power of ``EVENNESS``. The expected tokens kept
+    are ``KEPT_TOKENS`` of all, and nothing is repeated. Where the traits' targets contradict each
+    other, sources meet theirs.
     """
-    names: list[list[str | None]] = []
-    for trait in TRAITS:
-        sums = traits.where(F.col(trait).isNotNull()).groupBy(trait).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), trait).limit(CATEGORIES)
-        wanted = [] if not targets or trait not in targets else list(targets[trait])
-        names.append([*(wanted or [r[0] for r in sums.collect()]), None])
-    named = [F.when(F.col(t).isin([x for x in n if x is not None]), F.col(t)).alias(t) for t, n in zip(TRAITS, names)]
-    cells = np.zeros([len(n) for n in names])
-    for *key, tokens in traits.select(*named, "tokens").groupBy(*TRAITS).agg(F.sum("tokens")).collect():
-        cells[tuple(n.index(k) for n, k in zip(names, key))] = tokens or 0
+    work, targets = Workspace(traits.sparkSession, "mix"), targets or {}
+    cells = traits.select(*[_category(t, F.col(t), targets).alias(t) for t in TRAITS], "tokens").groupBy(*TRAITS).agg(F.sum("tokens").alias("tokens"))
+    wanted = F.pow(F.sum("tokens"), F.lit(EVENNESS))
+    if given := targets.get("source"):
+        pairs = [F.lit(x) for name, share in given.items() if name is not None for x in (name, float(share))]
+        rest = F.lit(float(given.get(None, 0.0)))
+        wanted = F.coalesce(F.element_at(F.create_map(*pairs), F.col("source")), rest) if pairs else rest
+    sources = work.store(cells.groupBy("source").agg(
+        F.sum("tokens").alias("tokens"), F.when(F.sum("tokens") > 0, wanted).otherwise(0.0).alias("wanted"),
+        F.array_sort(F.collect_list(F.struct("lang", "topic", "tokens"))).alias("cells")))
+    tokens, all_wanted = sources.agg(F.sum("tokens"), F.sum("wanted")).first()
+    counts = sources.select(F.inline("cells")).groupBy("lang", "topic").agg(F.sum("tokens")).collect()
+    names = [sorted({r[k] for r in counts}, key=lambda x: (x is None, x)) for k in (0, 1)]
+    at = [{x: i for i, x in enumerate(n)} for n in names]
+    own = np.zeros([len(n) for n in names])
+    for lang, topic, n in counts:
+        own[at[0][lang], at[1][topic]] = n / max(1, tokens)
     shares = []
-    for k, (trait, n) in enumerate(zip(TRAITS, names)):
-        if targets and trait in targets:
-            shares.append(np.array([targets[trait].get(x, 0.0) for x in n]))
-        else:
-            now = cells.sum(tuple(i for i in range(3) if i != k))
-            shares.append(np.where(now > 0, now / max(1, now.sum()), 0) ** EVENNESS * (now > 0))
-    raked = rake(cells, shares, KEPT_TOKENS) * KEPT_TOKENS * cells.sum()
-    return Mix(names, np.where(cells > 0, np.minimum(1, raked / np.where(cells > 0, cells, 1)), KEPT_TOKENS))
+    for k, trait in enumerate(TRAITS[1:]):
+        now = own.sum(1 - k)
+        shares.append(np.array([targets[trait].get(x, 0.0) for x in names[k]]) if trait in targets else now ** EVENNESS)
+    kept = KEPT_TOKENS
+    scaling = Scaling(names, np.ones(own.shape), float(tokens or 0), float(all_wanted or 0), 1 / kept)
+
+    def summed(batches):
+        total = np.zeros(scaling.factors.size)
+        for batch in batches:
+            _, place, share, growth = scaling.scaled(batch)
+            total += np.bincount(place, share * growth, len(total))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    before = np.zeros(own.shape)
+    for _ in range(ROUNDS if tokens else 0):
+        parts = sources.select("wanted", "cells").mapInArrow(summed, "sums binary").toArrow()["sums"].to_pylist()
+        now = np.sum([np.frombuffer(x) for x in parts], 0).reshape(own.shape)
+        if np.abs(now - before).sum() < 1e-6:
+            break
+        before = now
+        raked = rake(now, shares, own * scaling.most if scaling.most < np.inf else np.inf)
+        scaling.factors = np.minimum(scaling.factors * np.where(now > 0, raked / np.where(now > 0, now, 1), 1), 1e100)
+
+    def probabilities(batches):
+        for batch in batches:
+            row, _, _, growth = scaling.scaled(batch)
+            lang, topic, _ = batch.column("cells").flatten().flatten()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("source").take(pa.array(row)), lang, topic, pa.array(np.minimum(1, growth * kept).round(9))], [*TRAITS, "probability"])
+
+    return work.store(sources.select("source", "wanted", "cells").mapInArrow(probabilities, "source string, lang string, topic string, probability double"))
 
 
 def mix_sources(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 1) -> DataFrame:
@@ -144,13 +197,15 @@ def mix_sources(documents: DataFrame, targets: dict[str, dict[str, float]] | Non
     The struct has tokens, topic, probability and kept. A document is kept when a hash of its id
     and ``seed`` falls below its probability, so a repeated run, or a rerun of a lost task, keeps
     the same documents, and rows that repeat an id share its fate. ``documents`` needs doc_id,
-    text, source and lang; NULL in a trait counts with its unnamed categories. Documents without
-    words hold no tokens, shift no share and are kept with the probability of their combination.
+    text, source and lang. Documents without words hold no tokens, shift no share and are kept
+    with the probability of their combination.
     """
     topics = learn_topics(documents)
     traits = text_traits("text", topics)
-    mix = calibrate(documents.select("source", "lang", traits.alias("traits")).select("source", "lang", "traits.*"), targets)
+    fitted = calibrate(documents.select("source", "lang", traits.alias("traits")).select("source", "lang", "traits.*"), targets)
+    fitted = fitted.select(*[F.col(x).alias(f"mix_{x}") for x in fitted.columns])
     described = documents.withColumn("mix", traits)
-    probability = mix.column(F.col("source"), F.col("lang"), F.col("mix.topic"))
+    same = [_category(t, F.col("mix.topic" if t == "topic" else t), targets).eqNullSafe(F.col(f"mix_{t}")) for t in TRAITS]
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
-    return described.withColumn("mix", F.struct("mix.tokens", "mix.topic", probability.alias("probability"), (chance < probability).alias("kept")))
+    return described.join(fitted, same, "left").select(*[x for x in documents.columns if x != "mix"], F.struct(
+        "mix.tokens", "mix.topic", F.col("mix_probability").alias("probability"), (chance < F.col("mix_probability")).alias("kept")).alias("mix"))

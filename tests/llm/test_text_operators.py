@@ -159,6 +159,15 @@ def test_raking_and_mixing(documents):
     assert first == again and len(first) == documents.count() and all(0 <= x[2] <= 1 for x in first.values())
 
 
+def test_every_source_has_its_own_target(spark):
+    sizes = {f"s{i}": 100_000 if i < 20 else 1000 + i for i in range(600)} | {None: 1500}
+    rows = [(s, lang, "topic0", n // 2) for s, n in sizes.items() for lang in ("en", None)]
+    found = {(r.source, r.lang): r.probability for r in mixing.calibrate(spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")).collect()}
+    assert len(found) == len(rows)
+    small = [found[s, "en"] for s, n in sizes.items() if n < 100_000]
+    assert min(small) > 1.5 * found["s0", "en"] and max(small) < 1.3 * min(small)
+
+
 def test_license_notices_with_errors(spark):
     rows = [(1, "x Under the MIT-License, under the mit license"), (2, "licensed under the gnu generl publc license"), (3, None), (4, "under the mitt")]
     found = {r.id: r.f for r in spark.createDataFrame(rows, "id int, text string").select("id", licenses.license_scan("text").alias("f")).collect()}
