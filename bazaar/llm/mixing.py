@@ -19,8 +19,8 @@ from bazaar.llm.text_arrays import NOT_SPACE, text_slices, word_hashes, words_of
 
 TRAITS = ("source", "lang", "topic")
 TOPICS, TOPIC_BINS = 6, 256
-#: Documents that topics are learned from: those with the smallest hash of their id.
-TOPIC_DOCUMENTS = 4000
+#: Whole numbers up to this stand for 0 to 1 in bins and centres, which makes sums of them exact in any order.
+BIN_UNIT = 1 << 15
 #: Share of the corpus' tokens that a mix keeps, in expectation.
 KEPT_TOKENS = 0.5
 #: 1 keeps the corpus as it is, 0 gives all categories of a trait the same share.
@@ -29,52 +29,110 @@ EVENNESS = 0.7
 ROUNDS = 30
 
 
+def _whole(rows: np.ndarray) -> np.ndarray:
+    """Rows scaled to length ``BIN_UNIT``, in whole numbers."""
+    return np.rint(rows * (BIN_UNIT / np.maximum(1e-9, np.sqrt((rows ** 2).sum(1, keepdims=True)))))
+
+
 def _word_bins(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of each text, and how they spread over hash bins."""
     starts, ends, first = words_of(data, borders, NOT_SPACE)
     words = np.diff(first)
     at = np.repeat(np.arange(len(words)), words) * TOPIC_BINS + (word_hashes(data, starts, ends) >> np.uint64(56)).astype(np.int64)
-    bins = np.sqrt(np.bincount(at, minlength=len(words) * TOPIC_BINS).reshape(-1, TOPIC_BINS))
-    return words, bins / np.maximum(1e-9, np.sqrt((bins ** 2).sum(1, keepdims=True)))
+    return words, _whole(np.sqrt(np.bincount(at, minlength=len(words) * TOPIC_BINS).reshape(-1, TOPIC_BINS)))
 
 
-def learn_topics(documents: DataFrame) -> np.ndarray:
-    """Centres of ``TOPICS`` groups of documents that use similar words, from ``TOPIC_DOCUMENTS`` documents."""
+def describe(documents: DataFrame) -> DataFrame:
+    """Source, language, tokens (words between white space) and word bins of every document, stored."""
     def described(batches):
         for batch in batches:
-            for _, data, borders in text_slices(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.float32).tobytes() for x in _word_bins(data, borders)[1]], pa.binary())], ["bins"])
+            for first, data, borders in text_slices(batch.column("text")):
+                words, bins = _word_bins(data, borders)
+                rows = batch.slice(first, len(words))
+                yield pa.RecordBatch.from_arrays([rows.column("source"), rows.column("lang"), pa.array(words), pa.array(
+                    [x.tobytes() for x in bins.astype(np.uint16)], pa.binary())], ["source", "lang", "tokens", "bins"])
+
+    rows = documents.select(F.col("source").cast("string"), F.col("lang").cast("string"), "text")
+    return Workspace(documents.sparkSession, "topics").store(rows.mapInArrow(described, "source string, lang string, tokens long, bins binary"))
+
+
+def _bins(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, TOPIC_BINS).astype(float)
+
+
+def learn_topics(described: DataFrame) -> np.ndarray:
+    """Centres of ``TOPICS`` groups of documents that use similar words, from all documents with words.
+
+    Each starting centre is a document drawn with a chance that grows with its distance from the
+    centres so far. Every pass reads all documents, and each task returns one document or one sum
+    for each centre.
+    """
+    rows = described.where("tokens > 0")
+    centres = np.zeros((0, TOPIC_BINS))
+
+    def drawn(batches):
+        best = (np.inf, b"")
+        for batch in batches:
+            bins = _bins(batch.column("bins"))
+            near = (bins @ centres.T).max(1, initial=0) / BIN_UNIT ** 2
+            # The smallest of exponential waiting times falls on each document in proportion to its squared distance.
+            waits = -np.log(batch.column("chance").to_numpy()) / np.maximum(1e-12, (1 - near) ** 2)
+            waits[near > 0.9999] = np.inf
+            if len(waits) and waits.min() < best[0]:
+                best = (waits.min(), batch.column("bins")[int(np.argmin(waits))].as_py())
+        if best[1]:
+            yield pa.RecordBatch.from_arrays([pa.array([best[0]]), pa.array([best[1]], pa.binary())], ["wait", "bins"])
 
-    ids = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOPIC_DOCUMENTS).distinct()
-    rows = documents.where("trim(text) != ''").join(F.broadcast(ids), "doc_id").select("text").mapInArrow(described, "bins binary").toArrow()
-    if not rows.num_rows:
+    def summed(batches):
+        sums = np.zeros((len(centres), TOPIC_BINS))
+        for batch in batches:
+            bins = _bins(batch.column("bins"))
+            own = np.argmax(bins @ centres.T, 1)
+            sums += (own == np.arange(len(centres))[:, None]).astype(float) @ bins
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+
+    for k in range(TOPICS):
+        chance = (F.shiftrightunsigned(F.xxhash64(F.lit(k), "bins"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+        first = rows.select(chance.alias("chance"), "bins").mapInArrow(drawn, "wait double, bins binary").toArrow().to_pylist()
+        if not first:
+            break
+        centres = np.concatenate((centres, _bins(pa.array([min((x["wait"], x["bins"]) for x in first)[1]]))))
+    if not len(centres):
         return np.zeros((1, TOPIC_BINS))
-    x = np.stack([np.frombuffer(b, np.float32) for b in sorted(rows["bins"].to_pylist())])
-    centres = [x[0]]
-    while len(centres) < min(TOPICS, len(x)):  # each next centre is the document least like all so far
-        centres.append(x[np.argmin((x @ np.stack(centres).T).max(1))])
-    centres = np.stack(centres)
     for _ in range(20):
-        own = np.argmax(x @ centres.T, 1)
-        sums = np.stack([x[own == k].sum(0) if (own == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / np.maximum(1e-9, np.sqrt((sums ** 2).sum(1, keepdims=True)))
+        parts = rows.select("bins").mapInArrow(summed, "sums binary").toArrow()["sums"].to_pylist()
+        sums = np.sum([np.frombuffer(x) for x in parts], 0).reshape(centres.shape)
+        moved = np.where(sums.any(1, keepdims=True), _whole(sums), centres)
+        if (moved == centres).all():
+            break
+        centres = moved
     return centres
 
 
+def _topics(bins: np.ndarray, topics: np.ndarray) -> pa.Array:
+    return pa.array([f"topic{k}" for k in np.argmax(bins @ topics.T, 1)], pa.string())
+
+
 def text_traits(text: Column | str, topics: np.ndarray) -> Column:
     """Tokens (words between white space) and topic of a text; NULL counts as empty."""
     @F.arrow_udf("tokens long, topic string")
     def traits(texts: pa.Array) -> pa.Array:
-        tokens, own = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for _, data, borders in text_slices(texts):
-            words, bins = _word_bins(data, borders)
-            tokens.append(words)
-            own.append(np.argmax(bins @ topics.T, 1))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(tokens)), pa.array([f"topic{k}" for k in np.concatenate(own)], pa.string())], ["tokens", "topic"])
+        parts = [(pa.array(words), _topics(bins, topics)) for words, bins in (_word_bins(d, b) for _, d, b in text_slices(texts))]
+        tokens, own = zip(*parts) if parts else ([pa.array([], pa.int64())], [pa.array([], pa.string())])
+        return pa.StructArray.from_arrays([pa.concat_arrays(tokens), pa.concat_arrays(own)], ["tokens", "topic"])
 
     return traits(text)
 
 
+def bin_topic(bins: Column | str, topics: np.ndarray) -> Column:
+    """The topic that ``text_traits`` gives a text with these word bins."""
+    @F.arrow_udf("string")
+    def topic(column: pa.Array) -> pa.Array:
+        return _topics(_bins(column), topics)
+
+    return topic(bins)
+
+
 def rake(cells: np.ndarray, targets: list[np.ndarray], most: np.ndarray | float = np.inf, rounds: int = 100) -> np.ndarray:
     """Scale an n-dimensional table until its sums along each dimension meet the targets, as shares of 1.
 
@@ -200,9 +258,10 @@ def mix_sources(documents: DataFrame, targets: dict[str, dict[str, float]] | Non
     text, source and lang. Documents without words hold no tokens, shift no share and are kept
     with the probability of their combination.
     """
-    topics = learn_topics(documents)
+    known = describe(documents)
+    topics = learn_topics(known)
     traits = text_traits("text", topics)
-    fitted = calibrate(documents.select("source", "lang", traits.alias("traits")).select("source", "lang", "traits.*"), targets)
+    fitted = calibrate(known.select("source", "lang", bin_topic("bins", topics).alias("topic"), "tokens"), targets)
     fitted = fitted.select(*[F.col(x).alias(f"mix_{x}") for x in fitted.columns])
     described = documents.withColumn("mix", traits)
     same = [_category(t, F.col("mix.topic" if t == "topic" else t), targets).eqNullSafe(F.col(f"mix_{t}")) for t in TRAITS]

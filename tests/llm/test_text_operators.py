@@ -168,6 +168,21 @@ def test_every_source_has_its_own_target(spark):
     assert min(small) > 1.5 * found["s0", "en"] and max(small) < 1.3 * min(small)
 
 
+def test_topics_come_from_all_documents(spark):
+    rng = random.Random(4)
+    groups = [[f"g{g}w{i}" for i in range(12)] for g in range(mixing.TOPICS)]
+    rows = [(i, " ".join(rng.choices(groups[i % 5], k=40))) for i in range(6000)]
+    # The last group has only documents that a sample of 4,000 by hash of the id leaves out.
+    late = spark.range(6000, 12_000).orderBy(F.xxhash64("id").desc()).limit(300).collect()
+    rows += [(r.id, " ".join(rng.choices(groups[5], k=40))) for r in late]
+    documents = spark.createDataFrame([(i, t, "en", "s", None) for i, t in rows], DOCS)
+    topics = defaultdict(Counter)
+    for r in mixing.mix_sources(documents).select("doc_id", "text", "mix.topic").collect():
+        topics[r.text[:2]][r.topic] += 1
+    assert all(c.most_common(1)[0][1] > 0.95 * c.total() for c in topics.values())
+    assert topics["g5"].most_common(1)[0][0] not in {c.most_common(1)[0][0] for g, c in topics.items() if g != "g5"}
+
+
 def test_license_notices_with_errors(spark):
     rows = [(1, "x Under the MIT-License, under the mit license"), (2, "licensed under the gnu generl publc license"), (3, None), (4, "under the mitt")]
     found = {r.id: r.f for r in spark.createDataFrame(rows, "id int, text string").select("id", licenses.license_scan("text").alias("f")).collect()}
