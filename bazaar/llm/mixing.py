@@ -21,8 +21,6 @@ TRAITS = ("source", "lang", "topic")
 TOPICS, TOPIC_BINS = 6, 256
 #: Whole numbers up to this stand for 0 to 1 in bins and centres, which makes sums of them exact in any order.
 BIN_UNIT = 1 << 15
-#: Share of the corpus' tokens that a mix keeps, in expectation.
-KEPT_TOKENS = 0.5
 #: 1 keeps the corpus as it is, 0 gives all categories of a trait the same share.
 EVENNESS = 0.7
 #: Passes over the combinations at most; few are needed unless the targets contradict each other.
@@ -189,14 +187,18 @@ def _category(trait: str, value: Column, targets: dict[str, dict[str, float]] |
     return F.when(value.isin([x for x in targets[trait] if x is not None]), value)
 
 
-def calibrate(traits: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+def calibrate(traits: DataFrame, targets: dict[str, dict[str, float]] | None = None, budget: int | None = None) -> DataFrame:
     """Fit the probability of keeping a document to every combination of ``TRAITS``, from a table with them and tokens.
 
     ``targets`` gives shares of tokens by trait and category; the key None stands for all
     categories without a name there. Without targets for a trait, each of its categories, NULL
-    included, has its share of the corpus to the power of ``EVENNESS``. The expected tokens kept
-    are ``KEPT_TOKENS`` of all, and nothing is repeated. Where the traits' targets contradict each
-    other, sources meet theirs.
+    included, has its share of the corpus to the power of ``EVENNESS``. Where the traits' targets
+    contradict each other, sources meet theirs.
+
+    Nothing is repeated, so scarce categories limit what can be kept. With ``targets``, as many
+    tokens are kept as each trait's scarcest category allows; without any, combinations above
+    their raked share are thinned to it and all others kept whole. ``budget`` sets the expected
+    number of tokens kept instead.
     """
     work, targets = Workspace(traits.sparkSession, "mix"), targets or {}
     cells = traits.select(*[_category(t, F.col(t), targets).alias(t) for t in TRAITS], "tokens").groupBy(*TRAITS).agg(F.sum("tokens").alias("tokens"))
@@ -219,8 +221,20 @@ def calibrate(traits: DataFrame, targets: dict[str, dict[str, float]] | None = N
     for k, trait in enumerate(TRAITS[1:]):
         now = own.sum(1 - k)
         shares.append(np.array([targets[trait].get(x, 0.0) for x in names[k]]) if trait in targets else now ** EVENNESS)
-    kept = KEPT_TOKENS
-    scaling = Scaling(names, np.ones(own.shape), float(tokens or 0), float(all_wanted or 0), 1 / kept)
+    kept = 1.0
+    if budget is not None:
+        kept = min(1.0, max(1, budget) / max(1, tokens or 0))
+    elif tokens:
+        if "source" in targets:
+            scarcest = sources.where("tokens > 0 and wanted > 0").agg(F.min(F.col("tokens") / F.col("wanted"))).first()[0]
+            kept = min(kept, (scarcest or 1.0) * all_wanted / tokens if all_wanted else 1.0)
+        for k, trait in enumerate(TRAITS[1:]):
+            now = own.sum(1 - k)
+            asked = (now > 0) & (shares[k] > 0)
+            if trait in targets and asked.any():
+                kept = min(kept, (now[asked] / shares[k][asked]).min() * shares[k][asked].sum())
+    most = 1 / kept if targets or budget is not None else np.inf
+    scaling = Scaling(names, np.ones(own.shape), float(tokens or 0), float(all_wanted or 0), most)
 
     def summed(batches):
         total = np.zeros(scaling.factors.size)
@@ -249,7 +263,7 @@ def calibrate(traits: DataFrame, targets: dict[str, dict[str, float]] | None = N
     return work.store(sources.select("source", "wanted", "cells").mapInArrow(probabilities, "source string, lang string, topic string, probability double"))
 
 
-def mix_sources(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 1) -> DataFrame:
+def mix_sources(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 1, budget: int | None = None) -> DataFrame:
     """Add to every document how the mix treats it, in a struct column ``mix``.
 
     The struct has tokens, topic, probability and kept. A document is kept when a hash of its id
@@ -261,7 +275,7 @@ def mix_sources(documents: DataFrame, targets: dict[str, dict[str, float]] | Non
     known = describe(documents)
     topics = learn_topics(known)
     traits = text_traits("text", topics)
-    fitted = calibrate(known.select("source", "lang", bin_topic("bins", topics).alias("topic"), "tokens"), targets)
+    fitted = calibrate(known.select("source", "lang", bin_topic("bins", topics).alias("topic"), "tokens"), targets, budget)
     fitted = fitted.select(*[F.col(x).alias(f"mix_{x}") for x in fitted.columns])
     described = documents.withColumn("mix", traits)
     same = [_category(t, F.col("mix.topic" if t == "topic" else t), targets).eqNullSafe(F.col(f"mix_{t}")) for t in TRAITS]

@@ -183,6 +183,20 @@ def test_topics_come_from_all_documents(spark):
     assert topics["g5"].most_common(1)[0][0] not in {c.most_common(1)[0][0] for g, c in topics.items() if g != "g5"}
 
 
+def test_mix_thins_only_what_is_too_common(spark):
+    sizes = {("a", "en"): 6000, ("a", "de"): 2000, ("b", "en"): 1500, ("b", "de"): 500}
+    table = spark.createDataFrame([(*k, "topic0", n) for k, n in sizes.items()], "source string, lang string, topic string, tokens long")
+
+    def kept(*given):
+        return {(r.source, r.lang): r.probability * sizes[r.source, r.lang] for r in mixing.calibrate(table, *given).collect()}
+
+    free, own, even, half = kept(), kept({"source": {"a": .8, "b": .2}, "lang": {"en": .75, "de": .25}}), kept({"source": {"a": .5, "b": .5}}), kept(None, 5000)
+    assert free["b", "de"] == 500 and free["a", "en"] < 6000 and sum(free.values()) > 8500
+    assert own == pytest.approx(sizes, rel=1e-6)
+    assert even["a", "en"] + even["a", "de"] == pytest.approx(2000, rel=1e-3) and even["b", "en"] + even["b", "de"] == pytest.approx(2000, rel=1e-3)
+    assert sum(half.values()) == pytest.approx(5000, rel=1e-3)
+
+
 def test_license_notices_with_errors(spark):
     rows = [(1, "x Under the MIT-License, under the mit license"), (2, "licensed under the gnu generl publc license"), (3, None), (4, "under the mitt")]
     found = {r.id: r.f for r in spark.createDataFrame(rows, "id int, text string").select("id", licenses.license_scan("text").alias("f")).collect()}
