@@ -16,12 +16,20 @@ from pyspark.sql.types import StringType
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content isn't text of the page, up to their end tag whatever stands between.
 RAW = frozenset("script style noscript template textarea title iframe svg object".split())
-#: Elements that never belong to an article.
+#: Those of them that a closing slash in the start tag ends.
+SLASH_ENDS = frozenset("svg iframe object".split())
+#: Elements that don't belong to an article, unless they hold it.
 OUTSIDE = frozenset("nav header footer aside form button select dialog menu head".split())
-#: Words in an element's class, id or role that mark notices, adverts, navigation and comments.
+#: Class names, ids and roles that mark notices, adverts, navigation and comments.
 OUTSIDE_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pager pagination
     popup promo related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that such a name can have besides, as in "site-header" or "comment-list".
+NAME_PARTS = frozenset("area bar block bottom box button buttons container form left links list main page post posts primary right secondary section site top wrapper".split())
+#: Names that mark readers' comments, which can be longer than the article.
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
+#: Characters of text without links from which a block counts as prose.
+PROSE = 80
 #: Elements that end the block of text before them.
 BLOCKS = frozenset("""address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3
     h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()) | OUTSIDE
@@ -39,14 +47,26 @@ _SPACE = re.compile(r"\s+")
 
 class Element:
     """An element with its texts and elements in page order, and the score of the text in it."""
-    __slots__ = ("name", "parent", "children", "outside", "points", "size", "linked")
+    __slots__ = ("name", "parent", "children", "outside", "comments", "plain", "prose", "points", "size", "linked")
 
-    def __init__(self, name: str, parent: "Element | None", outside: bool = False):
-        self.name, self.parent, self.outside = name, parent, outside
+    def __init__(self, name: str, parent: "Element | None", outside: bool = False, comments: bool = False):
+        self.name, self.parent, self.outside, self.comments = name, parent, outside, comments
+        self.plain = self.prose = 0
         self.children: list[Element | str] = []
         self.points, self.size, self.linked = 0.0, 0, 0
 
 
+def _marks(attributes: str) -> set[str]:
+    """Words of the class names, ids and roles that mark an element as outside; a name counts only as a whole."""
+    marks = set()
+    for found in _NAMES.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").lower().split():
+            words = set(_WORD.findall(name))
+            if words <= OUTSIDE_NAMES | NAME_PARTS:
+                marks |= words & OUTSIDE_NAMES
+    return marks
+
+
 def parse(html: str) -> Element:
     """Build the tree of a page; unclosed, misnested and cut-off elements end with their parent."""
     root = node = Element("html", None)
@@ -69,6 +89,8 @@ def parse(html: str) -> Element:
             if open_ is not root:
                 node = open_.parent
             continue
+        if name in SLASH_ENDS and tag[3].endswith("/"):
+            continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -83,13 +105,39 @@ def parse(html: str) -> Element:
             if above.name in BLOCKS:
                 break
             above = above.parent
-        names = {w for m in _NAMES.finditer(tag[3]) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())} if tag[3] else set()
-        child = Element(name, node, name in OUTSIDE or bool(names & OUTSIDE_NAMES))
+        marks = _marks(tag[3]) if tag[3] else set()
+        child = Element(name, node, name in OUTSIDE or bool(marks), bool(marks & COMMENT_NAMES))
         node.children.append(child)
         if name not in VOID and not tag[3].endswith("/"):
             node = child
 
 
+def _release(root: Element) -> None:
+    """Take back the mark of elements around the page's longest article, and of forms and named elements with most of its prose."""
+    order, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        node.comments = node.name != "main" and (node.comments or bool(node.parent and node.parent.comments))
+        order.append(node)
+        stack += [x for x in reversed(node.children) if isinstance(x, Element)]
+    for node in reversed(order):
+        node.plain += sum(len(x.strip()) for x in node.children if isinstance(x, str))
+        if node.name in BLOCKS:
+            node.prose += node.plain if node.plain >= PROSE else 0
+        elif node.parent and node.name != "a":
+            node.parent.plain += node.plain
+        if node.parent and not node.comments:
+            node.parent.prose += node.prose
+    articles = [x for x in order if x.name in ("article", "main") and not x.comments]
+    around = max(articles, key=lambda x: x.prose, default=None)
+    while around:
+        around.outside = False
+        around = around.parent
+    for node in order:
+        if node.outside and not node.comments and (node.name == "form" or node.name not in OUTSIDE) and 2 * node.prose > root.prose:
+            node.outside = False
+
+
 def _measure(root: Element) -> list[Element]:
     """Size and linked size of every element, and the elements in page order, without those outside."""
     order, stack = [], [root]
@@ -156,6 +204,7 @@ def _blocks(nodes: list[Element]) -> list[str]:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by spaces; empty if there is no text."""
     root = parse(html or "")
+    _release(root)
     order = _measure(root)
     _score(order)
     best = max(order, key=lambda x: x.points * (1 - _density(x)))

@@ -214,6 +214,14 @@ def test_main_text_of_pages():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav><!-- cut") == ""
 
 
+def test_wrappers_of_the_article_are_kept():
+    filler = ("Some words of an article, with commas, and more words to read. " * 3).strip()
+    for page in ("<div class='content has-sidebar'><p>{0}</div>", "<article class='post comments-open'><p>{0}</article>", "<form id=aspnet><div><p>{0}</div></form>",
+                 "<div class=widget><p>{0}</div>", "<form><article><p>{0}</article></form>", "<svg/><iframe src='x'/><div><p>{0}</div>"):
+        assert main_text("<nav><a href=/>Home</a></nav>" + page.format(filler) + "<div class=site-footer>(c)</div>") == filler
+    assert main_text(f"<div><p>{filler}</div><div id=comments><article class=comment-body><p>{filler * 4}</article></div>") == filler
+
+
 def test_lists_hold_from_their_day_on(spark):
     entries = spark.sql("""select * from values ('spam', 'bad.org', date'2024-01-10', true), ('spam', 'bad.org', date'2024-02-01', false),
         ('spam', 'BAD.org.', date'2024-03-01', true), ('spam', null, date'2024-01-01', true) as t(list, domain, day, listed)""")
