@@ -2,8 +2,8 @@
 
 Each paragraph earns points for its length and its commas, and passes them to its parent in full
 and to the ancestors above in ever smaller parts. A container's points are discounted by the
-share of its text that stands in links. The best container is kept with those of its siblings
-that read like part of the article.
+share of its text that stands in links. The best container is kept with everything beside it
+that isn't page furniture, up to the element that holds all parts of the article.
 """
 
 import re
@@ -30,6 +30,8 @@ NAME_PARTS = frozenset("area bar block bottom box button buttons container form
 COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
 #: Characters of text without links from which a block counts as prose.
 PROSE = 80
+#: Share of its text in links from which a block beside the article counts as navigation.
+LINKS = 0.5
 #: Elements that end the block of text before them.
 BLOCKS = frozenset("""address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3
     h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()) | OUTSIDE
@@ -176,14 +178,20 @@ def _density(node: Element) -> float:
     return node.linked / node.size if node.size else 0.0
 
 
-def _kept(best: Element) -> list[Element]:
-    """The best container with the siblings that belong to it, in page order."""
-    if not best.parent:
-        return [best]
-    enough = max(10.0, best.points * (1 - _density(best)) / 5)
-    return [x for x in best.parent.children if x is best or isinstance(x, Element) and not x.outside and (
-        x.points * (1 - _density(x)) >= enough or x.name in PARAGRAPHS and x.size > 80 and _density(x) < 0.25
-        or x.name in HEADINGS and _density(x) < 0.25)]
+def _kept(best: Element) -> Element:
+    """The element with all of the article: the best container's parent, or the highest one with prose beside it.
+
+    On the way up, containers that are mostly links are marked as outside.
+    """
+    top, node = best.parent or best, best
+    while node.parent:
+        beside = [x for x in node.parent.children if isinstance(x, Element) and x is not node and not x.outside]
+        for x in beside:
+            x.outside = x.name in BLOCKS and _density(x) >= LINKS
+        if any(x.prose and not x.outside for x in beside):
+            top = node.parent
+        node = node.parent
+    return top
 
 
 def _blocks(nodes: list[Element]) -> list[str]:
@@ -216,7 +224,7 @@ def main_text(html: str | None) -> str:
             if above.name == "article":
                 break
         above = above.parent
-    return " ".join(_blocks([best] if best.name in ("article", "main") else _kept(best)))
+    return " ".join(_blocks([best if best.name in ("article", "main") else _kept(best)]))
 
 
 @F.arrow_udf(StringType())

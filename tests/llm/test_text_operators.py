@@ -222,6 +222,13 @@ def test_wrappers_of_the_article_are_kept():
     assert main_text(f"<div><p>{filler}</div><div id=comments><article class=comment-body><p>{filler * 4}</article></div>") == filler
 
 
+def test_short_sections_beside_long_ones_are_kept():
+    long, short = ("Some words, of a section, with many, many commas. " * 40).strip(), ("Plain words of a shorter section " * 15).strip()
+    links = "<div><a href=/a>One more page</a> <a href=/b>and another</a></div>"
+    assert main_text(f"<section><p>{long}</section><section><p>{short}</section><div>End.</div>{links}") == f"{long} {short} End."
+    assert main_text(f"<div><div><div><p>{long}</div></div><div><div><p>{short}</div></div>{links}</div>") == f"{long} {short}"
+
+
 def test_lists_hold_from_their_day_on(spark):
     entries = spark.sql("""select * from values ('spam', 'bad.org', date'2024-01-10', true), ('spam', 'bad.org', date'2024-02-01', false),
         ('spam', 'BAD.org.', date'2024-03-01', true), ('spam', null, date'2024-01-01', true) as t(list, domain, day, listed)""")
