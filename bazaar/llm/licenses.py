@@ -58,6 +58,16 @@ def _seeds():
     return automaton, patterns
 
 
+def _matches(pattern, text: str, start: int, stop: int):
+    """The best match in a stretch of text, and those before and after it."""
+    stretches = [(start, stop)]
+    while stretches:
+        start, stop = stretches.pop()
+        if match := pattern.search(text, start, stop):
+            yield match
+            stretches += [(start, match.start()), (match.end(), stop)]
+
+
 def find_notices(text: str) -> list[tuple[str, int, int, int, float]]:
     """Notices in a text of words parted by single spaces: label, first and last word, edits, similarity."""
     automaton, patterns = _seeds()
@@ -75,7 +85,7 @@ def find_notices(text: str) -> list[tuple[str, int, int, int, float]]:
     found = []
     for notice, near in windows.items():
         for start, stop in near:
-            for match in patterns[notice].finditer(text, start, stop):
+            for match in _matches(patterns[notice], text, start, stop):
                 edits = sum(match.fuzzy_counts)
                 first = text.count(" ", 0, match.start() + (text[match.start()] == " "))
                 found.append((NOTICES[notice], first, text.count(" ", 0, match.end() - 1), edits, 1 - edits / len(notice)))
