@@ -2,7 +2,8 @@
 
 A notice with up to k errors, cut into k + 1 pieces, still holds one piece unchanged. An
 automaton finds the pieces of all notices in one pass over the text, and bounded-error matching
-around each one confirms the notice, with its span and number of edits.
+around each one confirms the notice, with its span and number of edits. Phrases that count word for
+word allow no errors, so each is a single piece, which the borders of its words confirm.
 """
 
 from functools import lru_cache
@@ -51,6 +52,8 @@ def _seeds():
         borders = [len(notice) * k // (errors + 1) for k in range(errors + 2)]
         for a, b in zip(borders, borders[1:]):
             pieces.setdefault(notice[a:b], []).append((notice, a))
+    for phrase in PHRASES:
+        pieces.setdefault(phrase, []).append((phrase, 0))
     automaton = ahocorasick.Automaton()
     for piece, places in pieces.items():
         automaton.add_word(piece, (len(piece), places))
@@ -68,12 +71,21 @@ def _matches(pattern, text: str, start: int, stop: int):
             stretches += [(start, match.start()), (match.end(), stop)]
 
 
-def find_notices(text: str) -> list[tuple[str, int, int, int, float]]:
-    """Notices in a text of words parted by single spaces: label, first and last word, edits, similarity."""
+def find_licenses(text: str) -> tuple[list[tuple[str, int]], list[tuple[str, int, int, int, float]]]:
+    """Phrases and notices in a text of words parted by single spaces.
+
+    A phrase has its label and first word; a notice has label, first and last word, edits and similarity.
+    """
     automaton, patterns = _seeds()
     windows: dict[str, list[list[int]]] = {}
+    phrases = []
     for end, (size, places) in automaton.iter(text):
         for notice, offset in places:
+            if notice in PHRASES:
+                start = end + 1 - size
+                if text[start - 1:start] in ("", " ") and text[end + 1:end + 2] in ("", " "):
+                    phrases.append((PHRASES[notice], text.count(" ", 0, start)))
+                continue
             errors = len(notice) // CHARS_PER_ERROR
             start = max(0, end + 1 - size - offset - errors)
             stop = end + 1 - size - offset + len(notice) + errors
@@ -89,18 +101,7 @@ def find_notices(text: str) -> list[tuple[str, int, int, int, float]]:
                 edits = sum(match.fuzzy_counts)
                 first = text.count(" ", 0, match.start() + (text[match.start()] == " "))
                 found.append((NOTICES[notice], first, text.count(" ", 0, match.end() - 1), edits, 1 - edits / len(notice)))
-    return sorted(found, key=lambda x: x[1:3])
-
-
-def find_phrases(text: str) -> list[tuple[str, int]]:
-    """Every place where a phrase stands word for word: label and number of its first word."""
-    found, padded = [], f" {text} "
-    for phrase, label in PHRASES.items():
-        at = padded.find(f" {phrase} ")
-        while at >= 0:
-            found.append((label, padded.count(" ", 0, at)))
-            at = padded.find(f" {phrase} ", at + 1)
-    return sorted(found, key=lambda x: x[1])
+    return sorted(phrases, key=lambda x: x[1]), sorted(found, key=lambda x: x[1:3])
 
 
 def license_scan(text: Column | str) -> Column:
@@ -117,8 +118,9 @@ def license_scan(text: Column | str) -> Column:
             for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
                 words = plain[a:b].split()
                 line = b" ".join(words).decode()
-                rows.append({"words": len(words), "phrases": [dict(zip(("label", "word"), x)) for x in find_phrases(line)],
-                             "notices": [dict(zip(("label", "first_word", "last_word", "edits", "similarity"), x)) for x in find_notices(line)]})
+                phrases, notices = find_licenses(line)
+                rows.append({"words": len(words), "phrases": [dict(zip(("label", "word"), x)) for x in phrases],
+                             "notices": [dict(zip(("label", "first_word", "last_word", "edits", "similarity"), x)) for x in notices]})
         return pa.array(rows, _TYPE)
 
     return scan(text)

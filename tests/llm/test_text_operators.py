@@ -217,10 +217,17 @@ def test_main_text_of_pages():
 def test_adjacent_notices_with_different_errors():
     wrong, worse, right = "under the gnu generl public license", "under the gnu generl publc license", "under the gnu general public license"
     for line in ([worse, right], [right, worse], [worse, wrong, right, wrong, worse], [wrong, wrong, right]):
-        found = licenses.find_notices(" ".join(line))
+        found = licenses.find_licenses(" ".join(line))[1]
         assert [(first, edits) for _, first, _, edits, _ in found] == [(6 * i, {wrong: 1, worse: 2, right: 0}[x]) for i, x in enumerate(line)]
 
 
+def test_phrases_come_from_the_automaton_of_notices():
+    automaton, _ = licenses._seeds()
+    assert all(phrase in automaton for phrase in licenses.PHRASES)
+    phrases, _ = licenses.find_licenses("cc by nc cc by nc acc by nc cc by ncs under the mit license apache license version 2")
+    assert phrases == [("cc-by-nc", 0), ("cc-by-nc", 3), ("mit", 12), ("apache-2", 16)]
+
+
 def test_wrappers_of_the_article_are_kept():
     filler = ("Some words of an article, with commas, and more words to read. " * 3).strip()
     for page in ("<div class='content has-sidebar'><p>{0}</div>", "<article class='post comments-open'><p>{0}</article>", "<form id=aspnet><div><p>{0}</div></form>",
