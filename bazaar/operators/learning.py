@@ -1,16 +1,13 @@
-"""Two classifiers trained with Spark ML on features built by joins and aggregates.
+"""A classifier trained with Spark ML on features built by joins and aggregates.
 
-* Delivery delay: will an order be delivered after its promised date, from
-  what is known at purchase (promised lead time, calendar position, payment
-  roll-up, customer state)?
-* Repeat purchase: will a first-time buyer order again, from the first
-  order's payment and address?
+Delivery delay: will an order be delivered after its promised date, from what is known at
+purchase (promised lead time, calendar position, payment roll-up, customer state)?
 
 Features are assembled with DataFrame operations (payments rolled up per order
-before joining, first orders found with a partial aggregate), then a
+before joining), then a
 ``Pipeline`` of ``StringIndexer``/``OneHotEncoder``/``VectorAssembler`` and
 ``LogisticRegression`` trains on a deterministic hash split of the key, so a
-rerun trains on the same rows. Each job returns the held-out rows with label,
+rerun trains on the same rows. The job returns the held-out rows with label,
 prediction and probability; ``evaluate`` summarises them.
 """
 
@@ -86,42 +83,6 @@ def delivery_delay_model(stg_orders: DataFrame, stg_customers: DataFrame, stg_pa
                            "amount", "n_payments", "installments"], match_rate=True)
 
 
-def repeat_purchase_features(stg_orders: DataFrame, stg_customers: DataFrame,
-                             stg_payments: DataFrame) -> DataFrame:
-    """One row per person with an order: first-order features and the label 'ordered again'."""
-    rows = stg_orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
-        stg_customers, "customer_id", "inner")
-    first = rows.groupBy("customer_unique_id").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.min(F.struct("order_purchase_timestamp", "order_id", "customer_zip_code_prefix",
-                       "customer_state")).alias("f"))
-    rollup = order_payment_rollup(stg_payments).select(
-        "order_id", "total_payment_amount", "total_payment_methods", "max_installments", "payment_type_primary",
-        "has_invalid_payment")
-    firsts = first.select("customer_unique_id", (F.col("n_orders") > 1).cast("double").alias("label"),
-                          F.col("f.order_id").alias("order_id"),
-                          F.col("f.order_purchase_timestamp").alias("ts"),
-                          F.substring("f.customer_zip_code_prefix", 1, 1).alias("zip_region"),
-                          F.col("f.customer_state").alias("customer_state"))
-    return (firsts.join(rollup, "order_id", "left")
-            .select("customer_unique_id", "label",
-                    F.month("ts").cast("double").alias("purchase_month"),
-                    F.coalesce(F.col("total_payment_amount").cast("double"), F.lit(0.0)).alias("amount"),
-                    F.coalesce(F.col("total_payment_methods").cast("double"), F.lit(0.0)).alias("n_payments"),
-                    F.coalesce(F.col("max_installments").cast("double"), F.lit(0.0)).alias("installments"),
-                    F.coalesce(F.col("has_invalid_payment").cast("double"), F.lit(0.0)).alias("invalid_payment"),
-                    F.coalesce("payment_type_primary", F.lit("none")).alias("payment_type"),
-                    F.coalesce("customer_state", F.lit("none")).alias("state"),
-                    F.coalesce("zip_region", F.lit("none")).alias("zip_region")))
-
-
-def repeat_purchase_model(stg_orders: DataFrame, stg_customers: DataFrame, stg_payments: DataFrame) -> DataFrame:
-    """Held-out persons with the predicted chance of ordering again after their first order."""
-    features = repeat_purchase_features(stg_orders, stg_customers, stg_payments)
-    return _fit_and_score(features, "customer_unique_id", ["payment_type", "state", "zip_region"],
-                          ["purchase_month", "amount", "n_payments", "installments", "invalid_payment"])
-
-
 def evaluate(scored: DataFrame) -> DataFrame:
     """Held-out size, accuracy, majority-class accuracy and area under the ROC curve."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator

@@ -129,10 +129,3 @@ def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     from bazaar.operators import learning
     s = _silver(spark, folder)
     return learning.delivery_delay_model(s["stg_orders"], s["stg_customers"], s["stg_payments"])
-
-
-def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out first-time buyers scored for ordering again by a model trained on the rest."""
-    from bazaar.operators import learning
-    s = _silver(spark, folder)
-    return learning.repeat_purchase_model(s["stg_orders"], s["stg_customers"], s["stg_payments"])

@@ -14,8 +14,10 @@ Every step reads only batches before ``N`` plus the batch itself and every
 write is keyed by ``N``, so replaying a batch after a failure rewrites the
 same files. An order contributes once it has both its order row and a
 qualifying payment, however late either arrives; no row is ever dropped.
-Every ``COMPACT_EVERY`` batches the state is compacted to one row per order, so
-a batch reads a bounded number of versions however long the stream runs.
+Every ``COMPACT_EVERY`` batches, the state of all earlier batches is first compacted to one row
+per order, so a batch reads a bounded number of versions however long the stream runs. A
+compacted version is written once: a batch that runs again finds it and leaves it alone, so older
+versions may be deleted as soon as one exists.
 """
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -56,9 +58,24 @@ def _per_order(pays: DataFrame) -> DataFrame:
     return pays.groupBy("order_id").agg(*[F.sum(c).cast(PAYMENTS[c].dataType).alias(c) for c in SUMS])
 
 
+def _stored(spark: SparkSession, state: str, name: str, schema: StructType, before: int) -> DataFrame:
+    """What the batches before one have stored."""
+    return versions.read(spark, f"{state}/{name}", schema, before).drop("version")
+
+
+def _compact(spark: SparkSession, state: str, before: int) -> None:
+    """Store the orders and payments of all batches before one as one version each, unless that was done."""
+    orders, payments = (_stored(spark, state, name, schema, before) for name, schema in (("orders", ORDERS), ("payments", PAYMENTS)))
+    for name, rows in (("orders", orders), ("payments", _per_order(payments))):
+        if not versions.is_whole(spark, f"{state}/{name}", before - 1):
+            versions.append(rows, f"{state}/{name}", before - 1, whole=True)
+
+
 def apply_revenue_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     """Fold one micro-batch of the union stream into the monthly sums (see module docstring)."""
     spark = batch.sparkSession
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        _compact(spark, state, batch_id)
     batch = batch.persist()
     orders = batch.where(F.col("kind") == "order").select("order_id", "order_month")
     payments = marts.revenue_payments(batch.where(F.col("kind") == "payment").select(
@@ -71,26 +88,19 @@ def apply_revenue_batch(batch: DataFrame, batch_id: int, state: str) -> None:
           for t in REVENUE_TYPES])
     versions.append(orders, f"{state}/orders", batch_id)
     versions.append(pay_sums, f"{state}/payments", batch_id)
-
-    def stored(name: str, schema: StructType, before: int) -> DataFrame:
-        return versions.read(spark, f"{state}/{name}", schema, before).drop("version")
-
     touched = orders.select("order_id").unionByName(pay_sums.select("order_id")).distinct()
     before_o, before_p, upto_o, upto_p = (
-        stored(name, schema, before).join(touched, "order_id", "left_semi")
+        _stored(spark, state, name, schema, before).join(touched, "order_id", "left_semi")
         for before in (batch_id, batch_id + 1) for name, schema in (("orders", ORDERS), ("payments", PAYMENTS)))
     new = _contribution(upto_o, _per_order(upto_p))
     old = _contribution(before_o, _per_order(before_p))
     delta = new.unionByName(old.select("order_month", *[(-F.col(c)).alias(c) for c in ["total_orders"] + SUMS]))
 
-    earlier = stored("monthly", MONTHLY, batch_id)
+    earlier = _stored(spark, state, "monthly", MONTHLY, batch_id)
     summed = (delta.unionByName(earlier).groupBy("order_month")
               .agg(*[F.sum(c).cast("decimal(38,2)" if c in MONEY else "bigint").alias(c) for c in ["total_orders"] + SUMS])
               .where(F.col("total_orders") > 0))
     versions.append(summed.coalesce(1), f"{state}/monthly", batch_id, whole=True)
-    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-        versions.append(stored("orders", ORDERS, batch_id + 1), f"{state}/orders", batch_id, whole=True)
-        versions.append(_per_order(stored("payments", PAYMENTS, batch_id + 1)), f"{state}/payments", batch_id, whole=True)
     batch.unpersist()
 
 
@@ -105,16 +115,16 @@ def monthly_revenue_table(spark: SparkSession, state: str) -> DataFrame:
     return marts.monthly_revenue_from_sums(shaped)
 
 
-def union_stream(spark: SparkSession, source: str, max_files_per_trigger: int = None) -> DataFrame:
-    """Orders and cleaned payments of ``source`` as one stream with a ``kind`` column."""
-    orders = staging.stg_orders(read_raw_stream(spark, source, "raw_orders", max_files_per_trigger)).select(
+def revenue_rows(raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
+    """Orders and cleaned payments as rows of one table (or stream) with a ``kind`` column."""
+    orders = staging.stg_orders(raw_orders).select(
         F.lit("order").alias("kind"), "order_id",
         month_start("order_purchase_timestamp").alias("order_month"),
         F.lit(None).cast("int").alias("payment_sequential"), F.lit(None).cast("string").alias("payment_type"),
         F.lit(None).cast("int").alias("payment_installments"),
         F.lit(None).cast("decimal(12,2)").alias("payment_value"),
         F.lit(None).cast("boolean").alias("is_payment_value_valid"))
-    payments = staging.stg_payments(read_raw_stream(spark, source, "raw_payments", max_files_per_trigger)).select(
+    payments = staging.stg_payments(raw_payments).select(
         F.lit("payment").alias("kind"), "order_id", F.lit(None).cast("timestamp_ntz").alias("order_month"),
         "payment_sequential", "payment_type", "payment_installments", "payment_value",
         "is_payment_value_valid")
@@ -124,7 +134,8 @@ def union_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
 def stream_monthly_revenue(spark: SparkSession, source: str, state: str, checkpoint: str,
                            max_files_per_trigger: int = None) -> DataFrame:
     """Drain the order and payment streams into the maintained monthly sums; return the mart."""
-    query = (union_stream(spark, source, max_files_per_trigger).writeStream
+    streams = [read_raw_stream(spark, source, name, max_files_per_trigger) for name in ("raw_orders", "raw_payments")]
+    query = (revenue_rows(*streams).writeStream
              .foreachBatch(lambda df, i: apply_revenue_batch(df, i, state))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-SQL_DIR = Path(__file__).resolve().parent.parent / "bazaar" / "plans" / "sql"
+ROOT = Path(__file__).resolve().parent.parent
+SQL_DIR = ROOT / "bazaar" / "plans" / "sql"
 TABLES = ("raw_orders", "raw_payments", "raw_customers", "order_csv_lines")
 
 
@@ -24,6 +25,8 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # Python workers import the library too.
+    session.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([str(ROOT), *filter(None, [os.environ.get("PYTHONPATH")])])
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session

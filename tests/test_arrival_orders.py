@@ -90,6 +90,24 @@ def test_revenue_stream_accepts_payments_first_and_tables_of_part_files(spark, t
     assert_same_rows(rows_of(cleaned), rows_of(staging.stg_payments(tables["payments"])))
 
 
+def test_revenue_batches_can_run_again_at_any_point(spark, tables, monkeypatch):
+    monkeypatch.setattr(revenue, "COMPACT_EVERY", 2)
+    state, orders, payments = run_folder(spark, "arrival"), tables["orders"], tables["payments"]
+    for number in range(5):  # payment i arrives with batch i, its order with the next one
+        seen = [orders.where(F.col("order_id") < f"o{number}"), payments.where(F.col("order_id") <= f"o{number}")]
+        batch = revenue.revenue_rows(orders.where(F.col("order_id") == f"o{number - 1}"), payments.where(F.col("order_id") == f"o{number}"))
+        if number and number % 2 == 0:  # a run that stopped between compaction and the batch's own work
+            revenue._compact(spark, state, number)
+        expected = rows_of(marts.fct_monthly_revenue(staging.stg_orders(seen[0]), staging.stg_payments(seen[1])))
+        for _ in range(3):
+            revenue.apply_revenue_batch(batch, number, state)
+            assert_same_rows(rows_of(revenue.monthly_revenue_table(spark, state)), expected)
+    # From here on, the versions that a compacted one stands for count as deleted.
+    monkeypatch.setattr(versions, "_versions", lambda *a, found=versions._versions, **k: [v for v in found(*a, **k) if v[1] or v[0] > 3 or "monthly" in a[1]])
+    revenue.apply_revenue_batch(batch, 4, state)
+    assert_same_rows(rows_of(revenue.monthly_revenue_table(spark, state)), expected)
+
+
 def test_landing_accepts_a_file_with_only_a_header_first(spark):
     target = run_folder(spark, "arrival")
     line = '"o1","c1","delivered",2018-01-05 10:00:00,,,,2018-01-20 00:00:00'

@@ -51,20 +51,6 @@ def test_delivery_delay_model_beats_chance(spark, sf001):
     assert caught > 0.3 and caught > 3 * alarms  # a constant answer fails
 
 
-def test_repeat_purchase_model_scores_held_out_persons(spark, sf001):
-    scored = reports.repeat_purchase_model(spark, sf001)
-    rows = rows_of(scored)
-    persons = rows_of(gold.dim_customers(spark, sf001).where("total_orders > 0"))
-    assert 0 < len(rows) < len(persons)
-    assert len({r["customer_unique_id"] for r in rows}) == len(rows)
-    assert all(0.0 <= r["probability"] <= 1.0 for r in rows)
-    m = learning.evaluate(scored).first()
-    assert m["accuracy"] >= m["majority_accuracy"] - 0.01
-    caught = scored.where("label = 1").agg({"prediction": "avg"}).first()[0]
-    alarms = scored.where("label = 0").agg({"prediction": "avg"}).first()[0]
-    assert caught > 0.3 and caught > 3 * alarms  # a constant answer fails
-
-
 def test_previous_in_group_splits_a_hot_group_on_one_day(spark):
     import datetime
     from pyspark.sql import functions as F
