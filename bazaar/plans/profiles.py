@@ -1,8 +1,11 @@
 """Profiling jobs over the raw tables of ``folder``: the first look at a new export."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from bazaar.operators import profiling as prof
+from bazaar.operators import dependencies, profiling as prof, spellings, staging
+from bazaar.plans.load import load_raw
 from bazaar.schemas import MILESTONES, ORDER_TIMESTAMPS, RAW_ORDERS, RAW_PAYMENTS
 from bazaar.sources.tables import scan_source
 
@@ -153,3 +156,13 @@ def issue_summary(spark: SparkSession, folder: str) -> DataFrame:
         ("short_zip", "high", "pad", F.length(F.col("customer_zip_code_prefix").cast("string")) < 5),
     ])
     return orders.unionByName(payments).unionByName(customers)
+
+
+def key_and_dependency_finder(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest keys and dependencies of the three raw tables."""
+    return reduce(DataFrame.unionByName, [dependencies.keys_and_dependencies(rows, name) for name, rows in load_raw(spark, folder).items()])
+
+
+def city_spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of each city with the name that stands for them."""
+    return spellings.city_spelling_groups(staging.stg_customers(scan_source(spark, folder, "raw_customers")))

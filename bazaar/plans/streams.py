@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.sources.sinks import run_folder
-from bazaar.streaming import landing, revenue, silver
+from bazaar.streaming import landing, overdue, revenue, silver
 
 
 def stream_stg_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,3 +28,9 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Continuously maintained monthly revenue."""
     run = run_folder(spark, "stream-monthly-revenue")
     return revenue.stream_monthly_revenue(spark, folder, f"{run}/state", f"{run}/checkpoint")
+
+
+def stream_overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that missed their promised day, each reported once."""
+    run = run_folder(spark, "stream-overdue-orders")
+    return overdue.stream_overdue_orders(spark, folder, f"{run}/state", f"{run}/checkpoint")
