@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from bazaar.llm import licenses, main_text, mixing, nearest, packing, quality, ranked_search, similarity_join
+from bazaar.llm import exact_copies, hybrid_search, licenses, main_text, mixing, nearest, packing, quality, ranked_search, similarity_join
+from bazaar.sources.sinks import run_folder
 from bazaar.sources.tables import table_path
 
 #: Every how-manieth row, by id, is a query of the searches.
@@ -71,3 +72,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = documents.select("doc_id", quality.held_out().alias("held_out"),
                               quality.quality_score("text", quality_model(spark, folder, documents)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stands for its text, judged against a new digest index."""
+    path = run_folder(spark, "digests")
+    index = exact_copies.DigestIndex(spark, path.rsplit("/", 1)[1].replace("-", "_"), path, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return exact_copies.drop_exact_copies(_read(spark, folder, "documents"), index)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return hybrid_search.hybrid_search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
