@@ -27,7 +27,11 @@ def dated_addresses(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFram
 
 def address_history(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """One row per person and address version with its validity period."""
-    rows = dated_addresses(stg_customers, stg_orders)
+    return address_periods(dated_addresses(stg_customers, stg_orders))
+
+
+def address_periods(rows: DataFrame) -> DataFrame:
+    """The history that dated addresses add up to."""
     flagged = previous_in_group(rows, "customer_unique_id", "order_purchase_timestamp", "order_id", ADDRESS)
     same = F.lit(True)
     for c in ADDRESS:

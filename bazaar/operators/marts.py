@@ -19,6 +19,14 @@ from bazaar.functions import exact_mean, month_start, share_pct
 from bazaar.schemas import REVENUE_TYPES
 
 
+def primary_payment() -> Column:
+    """Aggregate of a key's payments: the row with the largest non-NULL value, then the lowest sequence, then the smallest type."""
+    v = F.col("payment_value")
+    return F.min(F.when(v.isNotNull(), F.struct(
+        (-v).cast("decimal(12,2)").alias("neg_value"), F.col("payment_sequential").alias("seq"),
+        F.col("payment_type").alias("payment_type"))))
+
+
 def order_payment_rollup(stg_payments: DataFrame) -> DataFrame:
     """One row per order id seen in payments (orphans included); every row counts, copies too.
 
@@ -26,13 +34,10 @@ def order_payment_rollup(stg_payments: DataFrame) -> DataFrame:
     value; ties go to the lowest ``payment_sequential``, then the smallest type.
     """
     v = F.col("payment_value")
-    primary = F.min(F.when(v.isNotNull(), F.struct(
-        (-v).alias("neg_value"), F.col("payment_sequential").alias("seq"),
-        F.col("payment_type").alias("payment_type"))))
     return stg_payments.groupBy("order_id").agg(
         F.sum(v).alias("total_payment_amount"),
         F.count("payment_sequential").alias("total_payment_methods"),
-        primary.getField("payment_type").alias("payment_type_primary"),
+        primary_payment().getField("payment_type").alias("payment_type_primary"),
         F.bool_or(F.col("payment_installments") > 1).alias("has_installments"),
         F.max("payment_installments").alias("max_installments"),
         F.bool_or(~F.col("is_payment_value_valid")).alias("has_invalid_payment"),

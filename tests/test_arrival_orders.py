@@ -43,6 +43,30 @@ def test_order_fact_and_person_dimension_from_any_first_batch(spark, tables, fir
     assert_same_rows(rows_of(people), rows_of(marts.dim_customers(c, o)))
 
 
+def test_a_batch_reads_only_what_still_waits(spark, tables):
+    root, sizes = run_folder(spark, "arrival"), []
+    orders, customers, payments = (tables[k] for k in ("orders", "customers", "payments"))
+    for i in range(4):
+        own = lambda df, key, letter: df.where(F.col(key) == f"{letter}{i}")
+        late = customers.where("customer_id = 'c0'") if i == 3 else customers.limit(0)  # the first order's customer comes last
+        rows = own(orders, "order_id", "o"), own(payments, "order_id", "o"), (customers.limit(0) if i == 0 else own(customers, "customer_id", "c")).union(late)
+        for _ in range(2):
+            fact = incremental.apply_order_batch(spark, f"{root}/o", i, *rows)
+        incremental.apply_person_batch(spark, f"{root}/p", i, rows[2], rows[0])
+        incremental.apply_address_batch(spark, f"{root}/a", i, rows[2], rows[0])
+        sizes.append(versions.read(spark, f"{root}/o/waiting", incremental.WAITING).count())
+    assert sizes == [1, 1, 1, 0]
+    expected = rows_of(marts.fct_orders(*(f(x) for f, x in ((staging.stg_orders, orders), (staging.stg_customers, customers), (staging.stg_payments, payments))))
+                       .select(*incremental.FCT_INCREMENTAL_COLUMNS))
+    assert_same_rows(rows_of(fact), expected)
+    people = rows_of(marts.dim_customers(staging.stg_customers(customers), staging.stg_orders(orders)))
+    for _ in range(2):
+        assert_same_rows(rows_of(incremental.order_fact(spark, f"{root}/o")), expected)
+        assert_same_rows(rows_of(incremental.person_dimension(spark, f"{root}/p")), people)
+        incremental.compact_tables(spark, f"{root}/o")
+        incremental.compact_tables(spark, f"{root}/p")
+
+
 def test_an_interrupted_merge_loses_nothing_and_stored_files_stay(spark, tables):
     path = run_folder(spark, "arrival")
     first, second = tables["payments"].where("order_id < 'o2'"), tables["payments"].where("order_id >= 'o1'")
