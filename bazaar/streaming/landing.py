@@ -1,54 +1,45 @@
 """Continuous landing of order CSV lines.
 
-Each micro-batch is parsed with the batch parser. Its quarantine rows and its
-new orders go to folders named by the batch id, overwritten when a batch is
-replayed after a failure, so a replay replaces rather than repeats. An order
-id already loaded by an earlier batch is not loaded again.
+Two queries follow the same lines, each with its own progress. One appends rejected lines to the quarantine. The
+other groups good lines by order id, so Spark's state store remembers each order's first line and a batch reads only
+its own lines, however many orders are loaded. Orders that a batch changes are stored as its version,
+and reading takes each order's newest row; a batch that runs again replaces its version.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.schemas import ORDER_CSV_LINES
-from bazaar.sources import order_csv
+from bazaar.sources import order_csv, versions
 from bazaar.sources.tables import read_stored
 from bazaar.streaming.sources import read_raw_stream
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
-
-
-def _landed(spark: SparkSession, path: str, parse) -> DataFrame:
-    """What earlier batches stored of the rows that ``parse`` makes of lines; none is a valid answer."""
-    rows = parse(spark.createDataFrame([], ORDER_CSV_LINES))
-    return read_stored(spark, path, rows.withColumn("batch", F.lit(0)).schema)
-
-
-def load_csv_batch(lines: DataFrame, batch_id: int, target: str) -> None:
-    """Parse one micro-batch of lines into ``target/orders`` and ``target/quarantine``."""
-    spark = lines.sparkSession
-    lines = lines.persist()
-    _write_batch(order_csv.rejected_order_lines(lines), f"{target}/quarantine", batch_id)
-    earlier = _landed(spark, f"{target}/orders", order_csv.good_order_rows).where(F.col("batch") < batch_id)
-    new_rows = order_csv.good_order_rows(lines).join(earlier.select("order_id"), "order_id", "left_anti")
-    _write_batch(new_rows, f"{target}/orders", batch_id)
-    lines.unpersist()
-
-
 def stream_order_csv(spark: SparkSession, source: str, target: str, checkpoint: str,
                      max_files_per_trigger: int = None) -> DataFrame:
-    """Land order CSV lines as they arrive; returns the loaded orders (quarantine in ``target``)."""
-    stream = read_raw_stream(spark, source, "order_csv_lines", max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(lambda df, i: load_csv_batch(df, i, target))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    """Land order CSV lines as they arrive; returns the loaded orders (quarantine in ``target``).
+
+    For very many orders, start the session with Spark's RocksDB state store, which keeps its state on disk.
+    """
+    lines = lambda: read_raw_stream(spark, source, "order_csv_lines", max_files_per_trigger)
+    queries = [
+        order_csv.rejected_order_lines(lines()).writeStream.option("checkpointLocation", f"{checkpoint}/quarantine")
+        .trigger(availableNow=True).start(f"{target}/quarantine"),
+        order_csv.good_order_rows(lines()).writeStream.option("checkpointLocation", f"{checkpoint}/orders").outputMode("update")
+        .foreachBatch(lambda rows, i: versions.append(rows, f"{target}/orders", i)).trigger(availableNow=True).start(),
+    ]
+    for query in queries:
+        query.awaitTermination()
     return loaded_orders(spark, target)
 
 
+def _columns(spark: SparkSession, parse):
+    """The schema of what ``parse`` makes of lines."""
+    return parse(spark.createDataFrame([], ORDER_CSV_LINES)).schema
+
+
 def loaded_orders(spark: SparkSession, target: str) -> DataFrame:
-    return _landed(spark, f"{target}/orders", order_csv.good_order_rows).drop("batch")
+    return versions.read_newest(spark, f"{target}/orders", _columns(spark, order_csv.good_order_rows), ["order_id"])
 
 
 def quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
-    return _landed(spark, f"{target}/quarantine", order_csv.rejected_order_lines).drop("batch")
+    return read_stored(spark, f"{target}/quarantine", _columns(spark, order_csv.rejected_order_lines))

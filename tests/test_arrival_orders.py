@@ -133,12 +133,15 @@ def test_revenue_batches_can_run_again_at_any_point(spark, tables, monkeypatch):
 
 
 def test_landing_accepts_a_file_with_only_a_header_first(spark):
-    target = run_folder(spark, "arrival")
+    run = run_folder(spark, "arrival")
     line = '"o1","c1","delivered",2018-01-05 10:00:00,,,,2018-01-20 00:00:00'
-    for i, text in enumerate((ORDER_CSV_HEADER, line, line)):
-        landing.load_csv_batch(spark.createDataFrame([(f"f{i}", 1, text)], ORDER_CSV_LINES), i, target)
-    assert [r.order_id for r in landing.loaded_orders(spark, target).collect()] == ["o1"]
-    assert landing.quarantined_lines(spark, target).count() == 0
+    # The file that arrives last has the smallest name, so its line is the one that counts.
+    for name, text in (("f2", ORDER_CSV_HEADER), ("f3", line), ("f3", line.replace("c1", "c2")), ("f1", line.replace("c1", "c3")), ("f4", "odd")):
+        spark.createDataFrame([(name, 1, text)], ORDER_CSV_LINES).coalesce(1).write.mode("append").parquet(f"{run}/in/order_csv_lines.parquet")
+        found = landing.stream_order_csv(spark, f"{run}/in", f"{run}/landed", f"{run}/checkpoint")
+        assert found.count() == (text != ORDER_CSV_HEADER)
+    assert [(r.order_id, r.customer_id, r.file_name) for r in found.collect()] == [("o1", "c3", "f1")]
+    assert [r.reason for r in landing.quarantined_lines(spark, f"{run}/landed").collect()] == ["field_count"]
 
 
 @pytest.mark.parametrize("fields", [3_000, 100_000])
