@@ -12,7 +12,6 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,8 @@ from bazaar.llm.text_arrays import NOT_SPACE, text_slices, word_hashes, words_of
 WINDOW = 4096
 #: Tokens that a task buffers before it fills windows.
 BUFFER_TOKENS = 4_000_000
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 250_000
+#: Words whose ids a Python worker remembers, from one task to the next.
+KNOWN_WORDS = 1_000_000
 #: A special token that parts words tokenised together.
 SEPARATOR = "<|startoftext|>"
 WORDS_AT_ONCE = 200
@@ -47,8 +46,16 @@ class WordTokenizer:
 
     def forget(self) -> None:
         """Free the words known so far."""
-        self.known: dict[int, int] = {}
-        self.ids, self.borders = np.zeros(1 << 16, np.uint16), np.zeros(1 << 14, np.int64)
+        self.hashes = np.zeros(0, np.uint64)  # sorted; the arrays below have an entry for each
+        self.starts, self.sizes, self.uses = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint16)
+
+    def _thin(self) -> None:
+        """Keep the half of the known words that most slices of text used."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:KNOWN_WORDS // 2])
+        sizes, total = self.sizes[kept], np.cumsum(self.sizes[kept])
+        self.ids = self.ids[np.repeat(self.starts[kept] - total + sizes, sizes) + np.arange(total[-1])]
+        self.hashes, self.starts, self.sizes, self.uses = self.hashes[kept], total - sizes, sizes, self.uses[kept] // 2
 
     def _tokenise(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words, one after the other, and how many each has; few long texts are quicker than many short ones."""
@@ -72,25 +79,22 @@ class WordTokenizer:
         """Ids of all texts, one after the other, and the texts' borders in them."""
         begin, end, first = words_of(data, borders, NOT_SPACE)
         hashes, sample, word = np.unique(word_hashes(data, begin, end, fold=False), return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_WORDS:
-            self.forget()
-        at = np.array(list(map(self.known.get, hashes.tolist(), repeat(-1))), np.int64)
-        new = np.flatnonzero(at < 0)
+        if len(self.hashes) > KNOWN_WORDS:
+            self._thin()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, 0)[at] != hashes)
         if len(new):
-            text, old = data.tobytes(), len(self.known)
+            text = data.tobytes()
             ids, sizes = self._tokenise([text[a:b].decode() for a, b in zip(begin[sample[new]].tolist(), end[sample[new]].tolist())])
-            at[new] = np.arange(old, old + len(new))
-            self.known.update(zip(hashes[new].tolist(), at[new].tolist()))
-            ends = self.borders[old] + np.cumsum(sizes)
-            while len(self.borders) <= old + len(new):
-                self.borders = np.concatenate((self.borders, np.zeros_like(self.borders)))
-            while len(self.ids) < ends[-1]:
-                self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-            self.ids[self.borders[old]:ends[-1]] = ids
-            self.borders[old + 1:old + 1 + len(new)] = ends
-        sizes = (self.borders[at + 1] - self.borders[at])[word]
+            starts = len(self.ids) + np.cumsum(sizes) - sizes
+            place, self.ids = at[new], np.append(self.ids, ids)
+            self.hashes, self.starts, self.sizes, self.uses = (np.insert(old, place, x) for old, x in (
+                (self.hashes, hashes[new]), (self.starts, starts), (self.sizes, sizes), (self.uses, 0)))
+            at = np.searchsorted(self.hashes, hashes)
+        self.uses[at] += 1
+        sizes = self.sizes[at][word]
         total = np.concatenate(([0], np.cumsum(sizes)))
-        return self.ids[np.repeat(self.borders[at][word] - total[:-1], sizes) + np.arange(total[-1])], total[first]
+        return self.ids[np.repeat(self.starts[at][word] - total[:-1], sizes) + np.arange(total[-1])], total[first]
 
 
 @lru_cache(maxsize=1)
@@ -234,7 +238,6 @@ def pack(documents: DataFrame, tokenizer_file: str = TOKENIZER, id_column: str =
         if waiting:
             packer.finish(packer.fill(waiting))
             yield rows()
-        tokenizer.forget()  # the next task of this worker may need its memory for other work
 
     id_type = documents.schema[id_column].dataType.simpleString()
     return documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
