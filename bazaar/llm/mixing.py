@@ -62,8 +62,8 @@ def learn_topics(described: DataFrame) -> np.ndarray:
     """Centres of ``TOPICS`` groups of documents that use similar words, from all documents with words.
 
     Each starting centre is a document drawn with a chance that grows with its distance from the
-    centres so far. Every pass reads all documents, and each task returns one document or one sum
-    for each centre.
+    centres so far. Every pass reads all documents and sums them up by centre and bin, so the driver
+    gets one document or the new centres.
     """
     rows = described.where("tokens > 0")
     centres = np.zeros((0, TOPIC_BINS))
@@ -87,19 +87,20 @@ def learn_topics(described: DataFrame) -> np.ndarray:
             bins = _bins(batch.column("bins"))
             own = np.argmax(bins @ centres.T, 1)
             sums += (own == np.arange(len(centres))[:, None]).astype(float) @ bins
-        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["place", "total"])
 
     for k in range(TOPICS):
         chance = (F.shiftrightunsigned(F.xxhash64(F.lit(k), "bins"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-        first = rows.select(chance.alias("chance"), "bins").mapInArrow(drawn, "wait double, bins binary").toArrow().to_pylist()
+        first = rows.select(chance.alias("chance"), "bins").mapInArrow(drawn, "wait double, bins binary").agg(F.min(F.struct("wait", "bins"))).first()[0]
         if not first:
             break
-        centres = np.concatenate((centres, _bins(pa.array([min((x["wait"], x["bins"]) for x in first)[1]]))))
+        centres = np.concatenate((centres, _bins(pa.array([bytes(first.bins)]))))
     if not len(centres):
         return np.zeros((1, TOPIC_BINS))
     for _ in range(20):
-        parts = rows.select("bins").mapInArrow(summed, "sums binary").toArrow()["sums"].to_pylist()
-        sums = np.sum([np.frombuffer(x) for x in parts], 0).reshape(centres.shape)
+        # Bins are whole numbers, so their sums don't depend on the order.
+        parts = rows.select("bins").mapInArrow(summed, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").toArrow()
+        sums = parts["total"].to_numpy().reshape(centres.shape)
         moved = np.where(sums.any(1, keepdims=True), _whole(sums), centres)
         if (moved == centres).all():
             break
@@ -263,6 +264,19 @@ def calibrate(traits: DataFrame, targets: dict[str, dict[str, float]] | None = N
     return work.store(sources.select("source", "wanted", "cells").mapInArrow(probabilities, "source string, lang string, topic string, probability double"))
 
 
+def _judged(documents: DataFrame, targets: dict[str, dict[str, float]] | None, seed: int, budget: int | None) -> DataFrame:
+    """Each document as a struct, so that no name in it can clash, and how the mix treats it."""
+    known = describe(documents)
+    topics = learn_topics(known)
+    fitted = calibrate(known.select("source", "lang", bin_topic("bins", topics).alias("topic"), "tokens"), targets, budget)
+    fitted = fitted.select(F.struct("*").alias("fitted"))
+    described = documents.select(F.struct("*").alias("document"), text_traits("text", topics).alias("found"))
+    same = [_category(t, F.col("found.topic" if t == "topic" else f"document.{t}"), targets).eqNullSafe(F.col(f"fitted.{t}")) for t in TRAITS]
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document.doc_id"), 11) / F.lit(float(1 << 53))
+    return described.join(fitted, same, "left").select("document", F.struct(
+        "found.tokens", "found.topic", "fitted.probability", (chance < F.col("fitted.probability")).alias("kept")).alias("mix"))
+
+
 def mix_sources(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 1, budget: int | None = None) -> DataFrame:
     """Add to every document how the mix treats it, in a struct column ``mix``.
 
@@ -270,15 +284,11 @@ def mix_sources(documents: DataFrame, targets: dict[str, dict[str, float]] | Non
     and ``seed`` falls below its probability, so a repeated run, or a rerun of a lost task, keeps
     the same documents, and rows that repeat an id share its fate. ``documents`` needs doc_id,
     text, source and lang. Documents without words hold no tokens, shift no share and are kept
-    with the probability of their combination.
+    with the probability of their combination. An input column named ``mix`` is replaced; ``sample_mix`` keeps it.
     """
-    known = describe(documents)
-    topics = learn_topics(known)
-    traits = text_traits("text", topics)
-    fitted = calibrate(known.select("source", "lang", bin_topic("bins", topics).alias("topic"), "tokens"), targets, budget)
-    fitted = fitted.select(*[F.col(x).alias(f"mix_{x}") for x in fitted.columns])
-    described = documents.withColumn("mix", traits)
-    same = [_category(t, F.col("mix.topic" if t == "topic" else t), targets).eqNullSafe(F.col(f"mix_{t}")) for t in TRAITS]
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
-    return described.join(fitted, same, "left").select(*[x for x in documents.columns if x != "mix"], F.struct(
-        "mix.tokens", "mix.topic", F.col("mix_probability").alias("probability"), (chance < F.col("mix_probability")).alias("kept")).alias("mix"))
+    return _judged(documents, targets, seed, budget).select(*[F.col(f"document.`{x}`") for x in documents.columns if x != "mix"], "mix")
+
+
+def sample_mix(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 1, budget: int | None = None) -> DataFrame:
+    """The documents that the mix keeps, with the columns they came with."""
+    return _judged(documents, targets, seed, budget).where("mix.kept").select("document.*")

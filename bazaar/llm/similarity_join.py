@@ -19,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from bazaar.llm.components import components
 from bazaar.llm.storage import Workspace
 from bazaar.llm.text_arrays import key_borders, mix, rows_by_key, shingle_sets, text_slices
+from bazaar.operators.components import components
+from bazaar.operators.joins import join_totals
 
 MEETINGS = 16
 FANOUT = 8
@@ -228,13 +229,13 @@ def _join_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def in_chunks(rows: DataFrame, totals: DataFrame, key: str, chunk: int) -> DataFrame:
     """Send each row to the places where its chunk of the key's rows meets the others.
 
-    ``totals`` has the key, and the sum of its rows' sizes in ``total``. Keys within one chunk
-    have one place.
+    ``totals`` is a stored table with the key, how many rows it has in ``n``, and the sum of their sizes in
+    ``total``. Keys within one chunk have one place.
     """
     chunks = F.ceil(F.col("total") / chunk).cast("int")
     mine = F.pmod(F.xxhash64("node"), chunks).cast("int")
     others = F.filter(F.sequence(F.lit(0), chunks - 1), lambda x: (x != mine) | (chunks == 1))
-    return (rows.join(totals, key).withColumn("other", F.explode(others))
+    return (join_totals(rows, totals, key, "n").withColumn("other", F.explode(others))
             .withColumn("place", F.xxhash64(key, F.least(mine, "other"), F.greatest(mine, "other")))
             .drop("other", "total", key))
 
@@ -246,7 +247,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     0.8 or more; a component's id is its smallest document id. Words stand between ASCII white
     space, with A-Z in lower case. Texts of one to four words are one shingle. NULL and empty
     texts have no shingles, link with nothing and form components of their own. Repeated rows
-    come out as often as they went in; other columns are ignored.
+    come out as often as they went in; a document without an id only joins the component of a text with the same
+    shingles. Other columns are ignored.
     """
     spark = documents.sparkSession
     work = Workspace(spark, "near-duplicates")
@@ -255,22 +257,21 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     signatures = work.store(documents.mapInArrow(
         _signatures, f"doc_id {id_type}, n_shingles long, node binary, meetings array<long>, level int, bitmap binary, lower_bitmap binary"))
 
-    nodes = work.store(signatures.where("node is not null").dropDuplicates(["node"]))
+    nodes = work.store(signatures.where("node is not null and doc_id is not null").dropDuplicates(["node"]))
     levels = F.array(F.struct("level"), F.when(F.col("lower_bitmap").isNotNull(), F.struct((F.col("level") - 1).alias("level"))))
     keyed = (nodes.select("node", "n_shingles", "meetings", F.explode(F.filter(levels, lambda x: x.isNotNull())).alias("at"))
              .select("node", "n_shingles", "at.level", F.posexplode("meetings").alias("k", "low"))
              .select("node", "n_shingles", "level", F.xxhash64("level", "k", "low").alias("meeting")))
-    shared = (keyed.groupBy("meeting").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
-              .where("n > 1").drop("n"))
+    shared = work.store(keyed.groupBy("meeting").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1"))
     bitmaps = nodes.select("node", "level", "bitmap").union(
         nodes.where("lower_bitmap is not null").select("node", F.col("level") - 1, "lower_bitmap"))
     possible = (in_chunks(keyed, shared, "meeting", BITMAP_CHUNK).join(bitmaps, ["node", "level"])
                 .repartition("place").sortWithinPartitions("place", "level")
                 .mapInArrow(_join_bitmaps, "a binary, b binary"))
-    blocks = components(possible, work).withColumnRenamed("root", "block")
+    blocks = components(possible).withColumnRenamed("root", "block")
 
     members = work.store(blocks.join(nodes.select("node", "doc_id", "n_shingles"), "node"))
-    totals = members.groupBy("block").agg(F.sum("n_shingles").alias("total"))
+    totals = work.store(members.groupBy("block").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")))
     placed = in_chunks(members, totals, "block", SET_CHUNK)
     # The members of groups grow with the documents: they are never broadcast, also while they are few.
     places = placed.groupBy("doc_id", "node").agg(F.collect_list("place").alias("places")).hint("merge")
@@ -280,18 +281,22 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             .select("node", "tokens", F.explode("places").alias("place")))
     links = (sets.repartition("place").sortWithinPartitions("place")
              .mapInArrow(_join_sets, "a binary, b binary"))
-    groups = components(links, work)
+    groups = components(links)
 
     # One id for each component: the smallest of all documents whose set is one of its nodes.
-    ids = (signatures.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-           .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    named = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    component = ids.join(named, "root").select("node", "component_id")
-    return (signatures.select("doc_id", "n_shingles", "node").join(component, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    ids = work.store(signatures.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+                     .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    named = work.store(ids.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("nodes")))
+    component = work.store(join_totals(ids, named, "root", "nodes").select("node", "component_id", "n"))
+    found = join_totals(signatures, component, "node", "n").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return found.unionByName(signatures.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def first_of_each_group(documents: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, with all columns."""
+    """Keep the document with the smallest id of each group of near duplicates, with all columns.
+
+    Rows that repeat an id are one document: they stay or go together. Documents without an id always stay, as
+    none can be named to stand for them.
+    """
     kept = near_duplicates(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    return documents.join(kept, "doc_id", "left_semi").select(documents.columns).unionByName(documents.where("doc_id is null"))

@@ -7,6 +7,9 @@ reduced to distinct hosts and days, so a host with many captures joins once a da
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from bazaar.llm.storage import Workspace
+from bazaar.operators.joins import join_totals
+
 
 def host_of(url: Column | str) -> Column:
     """Lower-case host of an absolute URL, without user, port and closing dots; NULL if it has none."""
@@ -32,16 +35,21 @@ def listed_intervals(entries: DataFrame) -> DataFrame:
 def check_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add to captures (url, fetched_on and any other columns) how the lists judged them on that day.
 
-    New columns: blocked, and blocked_by with the names of the lists, sorted and distinct. An entry covers
-    its domain and all subdomains. Captures without a host or day are not blocked; repeated rows
-    stay. The struct column ``verdict`` holds both, so no column of the input is touched.
+    The struct column ``verdict`` has blocked, and blocked_by with the names of the lists, sorted and distinct; an
+    input column of that name is replaced, and no other is touched. An entry covers its domain and all subdomains. Captures without a
+    host or day are not blocked; repeated rows stay.
     """
+    work = Workspace(captures.sparkSession, "url-lists")
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    keyed = captures.withColumn("host_and_day", F.struct(host_of("url").alias("host"), F.col("fetched_on").alias("day")))
-    hosts = keyed.select("host_and_day.*").where("host is not null and day is not null").distinct()
-    found = (hosts.withColumn("domain", F.explode(domains)).join(listed_intervals(entries), "domain")
-             .where((F.col("day") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("day") < F.col("valid_to"))))
-             .groupBy(F.struct("host", "day").alias("host_and_day")).agg(F.sort_array(F.collect_set("list")).alias("lists")))
+    keyed = captures.select(F.struct("*").alias("capture"), F.struct(host_of("url").alias("host"), F.col("fetched_on").alias("day")).alias("host_and_day"))
+    hosts = (keyed.select("host_and_day.*").where("host is not null and day is not null").distinct().withColumn("domain", F.explode(domains)))
+    # Most hosts end in one of a few domains, so the days and lists of a domain go to its hosts, not the hosts to the domain.
+    listed = work.store(hosts.groupBy("domain").agg(F.count("*").alias("n")).join(
+        listed_intervals(entries).groupBy("domain").agg(F.collect_list(F.struct("list", "valid_from", "valid_to")).alias("intervals")), "domain"))
+    active = F.filter("intervals", lambda x: (F.col("day") >= x.valid_from) & (x.valid_to.isNull() | (F.col("day") < x.valid_to)))
+    found = work.store(join_totals(hosts, listed, "domain", "n").select(F.struct("host", "day").alias("host_and_day"), F.explode(active).alias("hit"))
+                       .groupBy("host_and_day").agg(F.sort_array(F.collect_set("hit.list")).alias("lists")))
     verdict = F.struct(F.col("lists").isNotNull().alias("blocked"), F.coalesce("lists", F.array().cast("array<string>")).alias("blocked_by"))
-    return keyed.join(found, "host_and_day", "left").withColumn("verdict", verdict).drop("host_and_day", "lists")
+    return (keyed.join(found, "host_and_day", "left").withColumn("verdict", verdict)
+            .select(*[F.col(f"capture.`{x}`") for x in captures.columns if x != "verdict"], "verdict"))
