@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, functions as F
 
-#: Keys that may count as hot: one over this part of all rows does, so there can't be more of them.
+#: A key is hot with more than one over this part of all rows, so there can't be more of them, and more than ``FEW`` rows.
 HOT_KEYS = 1000
+FEW = 1000
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, n_rows: str) -> DataFrame:
@@ -12,7 +13,10 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, n_rows: str) -> Da
     Rows of hot keys stay where they are and meet a broadcast table of at most ``HOT_KEYS`` rows;
     all others are shuffled by key. ``totals`` is read several times: pass a stored table. Its count is left out of the result.
     """
-    all_rows = totals.agg(F.sum(n_rows)).first()[0] or 0
-    hot = F.col(n_rows) > F.lit(max(1, all_rows // HOT_KEYS))
+    all_rows, most = totals.agg(F.coalesce(F.sum(n_rows), F.lit(0)), F.coalesce(F.max(n_rows), F.lit(0))).first()
+    border = max(FEW, all_rows // HOT_KEYS)
+    if most <= border:
+        return rows.join(totals.drop(n_rows), key)
+    hot = F.col(n_rows) > F.lit(border)
     few, many = F.broadcast(totals.where(hot).drop(n_rows)), totals.where(~hot).drop(n_rows)
     return rows.join(few, key).unionByName(rows.join(few.select(key), key, "left_anti").join(many, key))
