@@ -1,8 +1,11 @@
 """Connected components of a graph held in a DataFrame."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, functions as F
 
 from bazaar.operators.joins import join_totals
+from bazaar.sources.sinks import run_folder
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -14,24 +17,32 @@ def components(edges: DataFrame) -> DataFrame:
     at most, and the number of passes grows with the logarithm of the longest chain. A node
     that most edges lead to is no hot key, as its edges are not gathered in one task.
     """
+    folder, numbers = run_folder(edges.sparkSession, "components"), count()
+
+    def stored(df):
+        """Written and read back: small files share tasks, which the partitions of a checkpoint don't."""
+        path = f"{folder}/{next(numbers)}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     def state(df):
         return df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
     def lowest(df):
-        return df.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("n")).checkpoint()
+        return stored(df.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("n")))
 
     both_ways = lambda a, b: edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    edges = both_ways("a", "b").distinct().checkpoint()
+    edges = stored(both_ways("a", "b").distinct())
     before = state(edges)
     while before[0]:
         both = edges.union(edges.select("b", "a"))
         low = lowest(both).withColumn("low", F.least("a", "low"))
-        edges = (join_totals(both, low, "a", "n").where(F.col("b") > F.col("a"))
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct().checkpoint())
+        edges = stored(join_totals(both, low, "a", "n").where(F.col("b") > F.col("a"))
+                       .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         low = lowest(edges)
-        edges = (join_totals(edges, low, "a", "n").where(F.col("b") != F.col("low"))
-                 .select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .union(low.select("a", "low")).distinct().checkpoint())
+        edges = stored(join_totals(edges, low, "a", "n").where(F.col("b") != F.col("low"))
+                       .select(F.col("b").alias("a"), F.col("low").alias("b"))
+                       .union(low.select("a", "low")).distinct())
         after = state(edges)
         if after == before:
             break
