@@ -25,26 +25,21 @@ def components(edges: DataFrame) -> DataFrame:
         df.write.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    def state(df):
-        return df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-
     def lowest(df):
         return stored(df.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("n")))
 
-    both_ways = lambda a, b: edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    edges = stored(both_ways("a", "b").distinct())
-    before = state(edges)
-    while before[0]:
+    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while True:
         both = edges.union(edges.select("b", "a"))
-        low = lowest(both).withColumn("low", F.least("a", "low"))
-        edges = stored(join_totals(both, low, "a", "n").where(F.col("b") > F.col("a"))
-                       .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        low = lowest(both)
+        # In a star, a node with a smaller neighbour has no other.
+        if low.where("low < a and n > 1").isEmpty():
+            break
+        # Repeated edges may come out here; they are dropped once, at the end of the pass.
+        edges = stored(join_totals(both, low.withColumn("low", F.least("a", "low")), "a", "n").where("b > a")
+                       .select(F.col("b").alias("a"), F.col("low").alias("b")))
         low = lowest(edges)
-        edges = stored(join_totals(edges, low, "a", "n").where(F.col("b") != F.col("low"))
+        edges = stored(join_totals(edges, low, "a", "n").where("b != low")
                        .select(F.col("b").alias("a"), F.col("low").alias("b"))
                        .union(low.select("a", "low")).distinct())
-        after = state(edges)
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
