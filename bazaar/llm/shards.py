@@ -19,7 +19,7 @@ def search_shards(rows: DataFrame, queries: DataFrame, shard_rows: int, read: Ca
     ``rows`` and ``queries`` have the same columns, with an id first. ``read`` takes what an index
     needs from a batch of rows, and ``index`` makes one of all that was read in a shard; ``answer`` gives a batch of queries' answers from it, with ``schema``.
     """
-    shards = -(-rows.count() // shard_rows) or 1
+    shards = -(-rows.count() // shard_rows) or 1  # each is a partition of its own
     id_column = rows.columns[0]
     dealt = rows.select(F.pmod(F.xxhash64(id_column), F.lit(shards)).alias("shard"), F.lit(0).alias("is_query"), "*").union(
         queries.select(F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"), F.lit(1).alias("is_query"), "*"))
@@ -39,7 +39,7 @@ def search_shards(rows: DataFrame, queries: DataFrame, shard_rows: int, read: Ca
                         built, waiting = index(waiting), []
                     yield answer(built, part)
 
-    return dealt.repartition(max(shards, 1), "shard").sortWithinPartitions("shard", "is_query").mapInArrow(search, schema)
+    return dealt.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "is_query").mapInArrow(search, schema)
 
 
 def best_of_all(answers: DataFrame, query: str, order: list, wanted: int) -> DataFrame:
