@@ -140,7 +140,8 @@ class BlockIndex:
         spared = np.zeros(len(place), bool)
         spared[by_use[np.cumsum(highest[by_use]) < least()]] = True
         spared = np.repeat(spared, size)
-        rest = ~spared & ~first[block]
+        # Blocks whose bound is below that score are never read.
+        rest = ~spared & ~first[block] & (bound[block] > least())
         sums = self._sums(entries[rest], weight[rest])
         block_of = np.arange(len(self.ids)) // BLOCK
         ceiling = sums + np.bincount(block[spared], most[spared], count)[block_of]
