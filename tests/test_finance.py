@@ -13,7 +13,7 @@ from conftest import DATA_DIR, assert_same_rows, oracle_rows, rows_of
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["customer_value_scores", "undelivered_revenue_by_month", "installment_cash_schedule", "month_close_reconciliation"])
+@pytest.mark.parametrize("name", ["customer_value_scores", "undelivered_revenue_by_month", "installment_cash_schedule", "month_close_reconciliation", "monthly_revenue_bridge"])
 def test_finance_job_matches_oracle(spark, name, folder):
     path = f"{DATA_DIR}/{folder}"
     df, expected = getattr(finance, name)(spark, path), oracle_rows(path, name)
