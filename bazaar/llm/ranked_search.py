@@ -65,6 +65,11 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + text)), pa.array(terms)], ["query_id", "term"])
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers, none below 0, in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
 class BlockIndex:
     """Inverted index of one shard, from what ``_read`` takes from its documents."""
 
@@ -82,29 +87,47 @@ class BlockIndex:
         top = counts == most[docs]
         commonest[docs[top]] = terms[top]
         place = np.lexsort((lengths, commonest))
-        self.ids = ids[place]
         docs = np.argsort(place).astype(np.int32)[docs]
         order = np.lexsort((docs, terms))
-        terms, self.docs, counts = terms[order], docs[order], counts[order]
-        del docs, order
-        self.parts = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[place] / mean_length)[self.docs])
+        terms, docs, counts = terms[order], _narrow(docs[order]), _narrow(counts[order])
+        del order
+        names, at = np.unique(terms, return_index=True)
+        self.held = ids[place], lengths[place], names, np.append(at, len(terms)), np.diff(docs, prepend=docs[:1]), counts, docs[:1], mean_length
+        self.__setstate__(self.held)
+
+    def __getstate__(self) -> tuple:
+        """What documents hold: all else follows from it, and takes several times the room."""
+        return self.held
+
+    def __setstate__(self, held: tuple) -> None:
+        self.ids, lengths, self.terms, at, steps, counts, first, mean_length = held
+        # Steps between documents pack better than their numbers; a step back wraps around, and so does its sum.
+        self.docs = np.cumsum(steps, dtype=steps.dtype)
+        self.docs += first.sum(dtype=steps.dtype)
+        self.parts = (K1 * (1 - B + B * lengths / mean_length))[self.docs]
+        self.parts += counts
+        np.divide(counts * (K1 + 1), self.parts, out=self.parts)
         block = self.docs // BLOCK
-        new = np.flatnonzero(np.concatenate((np.ones(min(1, len(terms)), bool), (terms[1:] != terms[:-1]) | (block[1:] != block[:-1]))))
-        self.starts = np.append(new, len(terms))  # of each word in each block
+        opens = np.ones(len(block), bool)
+        opens[1:] = block[1:] != block[:-1]
+        opens[at[:-1]] = True
+        new = np.flatnonzero(opens)
+        self.starts = np.append(new, len(block))  # of each word in each block
         self.blocks = block[new]
         self.most = np.maximum.reduceat(self.parts, new) if len(new) else np.zeros(0)
-        self.terms, at = np.unique(terms[new], return_index=True)
-        self.at = np.append(at, len(new))
+        self.at = np.searchsorted(self.starts, at)
 
     def _sums(self, entries: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """What some words in some blocks add to the score of each document."""
         postings, size = _ranges(self.starts[entries], self.starts[entries + 1])
-        return np.bincount(self.docs[postings], np.repeat(weight, size) * self.parts[postings], len(self.ids))
+        parts = self.parts[postings]
+        parts *= np.repeat(weight, size)
+        return np.bincount(self.docs[postings], parts, len(self.ids))
 
     def search(self, own_id: int, terms: np.ndarray, weights: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best documents but ``own_id``, best first, then by id."""
         place = np.searchsorted(self.terms, terms)
-        known = np.flatnonzero(np.append(self.terms, -1)[place] == terms)
+        known = np.flatnonzero(self.terms.take(place, mode="clip") == terms) if len(self.terms) else []
         if not len(known):
             return np.zeros(0, np.int64), np.zeros(0)
         place, weights = place[known], weights[known]
@@ -174,7 +197,9 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """All numbers of some ranges, one range after the other, and the ranges' sizes."""
     size = ends - starts
     total = np.cumsum(size)
-    return np.repeat(starts - total + size, size) + np.arange(total[-1] if len(total) else 0), size
+    numbers = np.repeat(starts - total + size, size)
+    numbers += np.arange(len(numbers))
+    return numbers, size
 
 
 def ranked_search(documents: DataFrame, queries: DataFrame, wanted: int = 10) -> DataFrame:
@@ -212,9 +237,6 @@ def ranked_search(documents: DataFrame, queries: DataFrame, wanted: int = 10) ->
             found.append((np.full(len(ids), own_id), ids, scores))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["query_id", "doc_id", "score"])
 
-    none = F.lit(None)
     answers = search_shards(
-        documents.select("doc_id", "text", none.cast("binary").alias("terms"), none.cast("binary").alias("texts")),
-        listed.select("doc_id", none.cast("string").alias("text"), "terms", "texts"),
-        SHARD_DOCUMENTS, _read, lambda parts: BlockIndex(parts, max(1.0, words / max(1, texts))), answer, "query_id long, doc_id long, score double")
+        documents, listed, SHARD_DOCUMENTS, _read, lambda parts: BlockIndex(parts, max(1.0, words / max(1, texts))), answer, "query_id long, doc_id long, score double")
     return best_of_all(answers, "query_id", [F.desc("score"), "doc_id"], wanted).select("query_id", "rank", "doc_id", "score")

@@ -1,45 +1,60 @@
 """Searches of a query set against all rows: every query visits every shard once.
 
-Rows are dealt out over shards of a fixed size. A task reads a shard's rows, builds its index in
-memory, and then streams the queries past it; the best answers of all shards are merged.
+Rows are dealt out over shards of a fixed size, and each shard's index is stored. Queries are stored too, in
+packs, and every index meets every pack where both are read, so that neither is copied through a shuffle for
+the other: what is written grows with the rows. The best answers of all shards are merged.
 """
 
+import pickle
+import uuid
+import zlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from bazaar.llm.text_arrays import key_borders
+from bazaar.llm.storage import Workspace
+
+#: Queries that meet an index at a time: many, as the index is opened anew for them.
+PACK = 4096
+
+
+def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packs = [pickle.dumps(pa.Table.from_batches([batch.slice(at, PACK)]).combine_chunks()) for at in range(0, batch.num_rows, PACK)]
+        yield pa.RecordBatch.from_arrays([pa.array(packs, pa.binary())], ["pack"])
 
 
 def search_shards(rows: DataFrame, queries: DataFrame, shard_rows: int, read: Callable[[pa.RecordBatch], object], index: Callable[[list], object],
                   answer: Callable[[object, pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Answer all queries on all shards.
 
-    ``rows`` and ``queries`` have the same columns, with an id first. ``read`` takes what an index
-    needs from a batch of rows, and ``index`` makes one of all that was read in a shard; ``answer`` gives a batch of queries' answers from it, with ``schema``.
+    ``rows`` have an id first. ``read`` takes what an index needs from a batch of rows, and ``index`` makes one, which
+    can be pickled, of all that was read in a shard; ``answer`` gives a batch of queries' answers from it, with ``schema``.
     """
+    work = Workspace(rows.sparkSession, "shards")
     shards = -(-rows.count() // shard_rows) or 1  # each is a partition of its own
-    id_column = rows.columns[0]
-    dealt = rows.select(F.pmod(F.xxhash64(id_column), F.lit(shards)).alias("shard"), F.lit(0).alias("is_query"), "*").union(
-        queries.select(F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"), F.lit(1).alias("is_query"), "*"))
+
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [read(batch) for batch in batches if batch.num_rows]
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.array([zlib.compress(pickle.dumps(index(parts)), 1)], pa.binary())], ["shard", "index"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, waiting, built = None, [], None
+        shard, built = None, None
         for batch in batches:
-            borders = key_borders(pa.Table.from_batches([batch]), ["shard", "is_query"])
-            for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
-                part = batch.slice(a, b - a)
-                if part.column(0)[0].as_py() != shard:
-                    shard, waiting, built = part.column(0)[0].as_py(), [], None
-                if not part.column(1)[0].as_py():
-                    waiting.append(read(part))
-                elif waiting or built is not None:
-                    if built is None:
-                        built, waiting = index(waiting), []
+            for name, held, pack in zip(*batch.columns):
+                if name.as_py() != shard:
+                    shard, built = name.as_py(), None
+                    built = pickle.loads(zlib.decompress(held.as_buffer()))
+                for part in pickle.loads(pack.as_buffer()).to_batches():
                     yield answer(built, part)
 
-    return dealt.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "is_query").mapInArrow(search, schema)
+    shard = F.pmod(F.xxhash64(rows.columns[0]), F.lit(shards)).cast("int")
+    indexes = work.store(rows.repartitionById(shards, shard).mapInArrow(indexed, "shard string, index binary"))
+    queries = work.store(queries)
+    packs = work.store(queries.repartition(-(-queries.count() // PACK) or 1).mapInArrow(_packs, "pack binary"))
+    return indexes.hint("shuffle_replicate_nl").crossJoin(packs).mapInArrow(search, schema)
 
 
 def best_of_all(answers: DataFrame, query: str, order: list, wanted: int) -> DataFrame:

@@ -10,11 +10,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from bazaar.llm import chat, licenses, mixing, nearest, packing, quality, ranked_search, similarity_join, url_lists
 from bazaar.llm.main_text import main_text
+from bazaar.llm.shards import search_shards
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -268,3 +270,14 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert similarity_join.near_duplicates(none).count() == packing.pack(none).count() == mixing.mix_sources(none).count() == 0
     assert ranked_search.ranked_search(none, none).count() == 0
+
+
+def test_searches_shuffle_no_copy_of_a_query_for_each_shard(spark):
+    rows = spark.range(500).selectExpr("id", "id % 7 AS value")
+
+    def answer(shard, queries):
+        return pa.RecordBatch.from_arrays([queries.column(0), pa.array([sum(shard)] * queries.num_rows, pa.int64())], ["query_id", "held"])
+
+    found = search_shards(rows, rows.where("id < 20"), 50, lambda batch: batch.num_rows, list, answer, "query_id long, held long")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.groupBy("query_id").agg(F.sum("held")).collect()} == {(i, 500) for i in range(20)}
