@@ -15,3 +15,19 @@ def test_rules_that_a_part_of_the_rows_refutes_are_not_counted_on_all(spark, mon
     found = {(r.determinant, r.dependent, r.violations) for r in dependencies.keys_and_dependencies(rows, "t").collect()}
     assert found == {("a", "*", 0), ("a", "b", 0), ("a", "c", 0), ("a", "d", 0), ("b", "d", 0), ("d", "b", 0)}
     assert (4000, (("b",), "d")) in measured and (4000, (("b",), "c")) not in measured
+
+
+def test_checks_of_a_batch_compute_each_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = spark.range(100).selectExpr("id AS a", "id % 10 AS b").mapInArrow(counted, "a long, b long")
+    checks = [Check("t", "not_null", ("a",)), Check("t", "unique", ("a",)), Check("t", "unique", ("b",)), Check("t", "accepted_values", ("b",), values=(1, 2))]
+    path = tempfile.mkdtemp(prefix="checks-", dir="/tmp")
+    incremental.record_checks({"t": table}, checks, path, 0, 0)
+    assert [r.failures for r in incremental.read_checks(spark, path).collect()] == [0, 0, 10, 8]
+    assert read.value == 100
