@@ -4,13 +4,14 @@ Skew notes: one person can hold a large share of all customer rows and one
 order a large share of payment rows. Reports therefore aggregate before they
 join (partial aggregation collapses a hot key on the map side), and the one
 per-person ordering (previous order) is computed in two levels over range
-partitions, so that no task ever receives all rows of one person.
+partitions for persons with very many rows, so that no task receives all of them.
 """
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from bazaar.functions import days_between, hours_between, minutes_between, month_start
 from bazaar.functions.numeric import integer_mean, share_pct
+from bazaar.operators.joins import FEW, HOT_KEYS
 from bazaar.operators.marts import revenue_payments
 
 
@@ -161,8 +162,24 @@ def order_milestone_durations(orders: DataFrame) -> DataFrame:
 def previous_in_group(df: DataFrame, group: str, ts: str, key: str, carry=()) -> DataFrame:
     """Adds ``prev_<column>`` for key, ts and the ``carry`` columns: the previous row of the group in (ts, key) order.
 
-    Computed in two levels so that a group holding a large share of rows is
-    never sorted in one task. Rows are range-partitioned on (group, ts, key),
+    A group holding a large share of rows is never sorted in one task: ``_previous_in_hot_group`` takes
+    such groups, while all others are shuffled once and sorted whole.
+    """
+    df = df.checkpoint(eager=True)
+    border = max(FEW, df.count() // HOT_KEYS)
+    hot = [r[0] for r in df.groupBy(group).count().where(F.col("count") > border).select(group).collect()]
+    row = F.struct(ts, key, *carry)
+    is_hot = F.coalesce(F.col(group).isin([g for g in hot if g is not None]), F.lit(None in hot))
+    rows = (df.where(~is_hot) if hot else df).withColumn("__prev", F.lag(row).over(Window.partitionBy(group).orderBy(ts, key)))
+    if hot:
+        rows = rows.unionByName(_previous_in_hot_group(df.where(is_hot), group, ts, key, row))
+    return rows.select(*df.columns, *[F.col(f"__prev.{c}").alias(f"prev_{c}") for c in (key, ts, *carry)])
+
+
+def _previous_in_hot_group(df: DataFrame, group: str, ts: str, key: str, row: F.Column) -> DataFrame:
+    """Adds the previous row of the group as ``__prev``, in two levels.
+
+    Rows are range-partitioned on (group, ts, key),
     which cuts a large group into consecutive pieces of bounded size, one per
     partition it spans; each (group, piece) is windowed on its own. The first
     row of a piece takes the last row of the group's previous piece, found by
@@ -182,14 +199,12 @@ def previous_in_group(df: DataFrame, group: str, ts: str, key: str, carry=()) ->
     ranged = (df.repartitionByRange(n, group, ts, key).withColumn("__piece", F.spark_partition_id())
               .checkpoint(eager=True))
     w_piece = Window.partitionBy(group, "__piece").orderBy(ts, key)
-    row = F.struct(ts, key, *carry)
     rows = ranged.withColumn("__prev", F.lag(row).over(w_piece))
     last = ranged.groupBy(group, "__piece").agg(F.max(row).alias("__last"))
     carried = last.select(group, "__piece", F.lag("__last").over(
         Window.partitionBy(group).orderBy("__piece")).alias("__carry"))
     rows = rows.join(carried, [group, "__piece"], "left")
-    rows = rows.withColumn("__prev", F.coalesce("__prev", "__carry"))
-    return rows.select(*df.columns, *[F.col(f"__prev.{c}").alias(f"prev_{c}") for c in (key, ts, *carry)])
+    return rows.select(*df.columns, F.coalesce("__prev", "__carry").alias("__prev"))
 
 
 def repurchase_intervals(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:

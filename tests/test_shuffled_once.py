@@ -31,3 +31,16 @@ def test_checks_of_a_batch_compute_each_table_once(spark):
     incremental.record_checks({"t": table}, checks, path, 0, 0)
     assert [r.failures for r in incremental.read_checks(spark, path).collect()] == [0, 0, 10, 8]
     assert read.value == 100
+
+
+def test_previous_row_joins_only_in_hot_groups(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("IF(id < 200, 'hot', concat('p', id % 30)) AS person", "id * 37 % 11 AS day", "id AS key")
+    expected = {tuple(r) for r in rows.withColumn("prev", F.lag("key").over(Window.partitionBy("person").orderBy("day", "key"))).select("key", "prev").collect()}
+    found = reports.previous_in_group(rows, "person", "day", "key")
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.select("key", "prev_key").collect()} == expected
+    monkeypatch.setattr(reports, "FEW", 50)
+    monkeypatch.setattr(reports, "HOT_KEYS", 10)
+    found = reports.previous_in_group(rows, "person", "day", "key")
+    assert "Join" in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.select("key", "prev_key").collect()} == expected
