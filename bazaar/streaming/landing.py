@@ -32,6 +32,11 @@ def stream_order_csv(spark: SparkSession, source: str, target: str, checkpoint:
     return loaded_orders(spark, target)
 
 
+def load_csv_batch(lines: DataFrame, number: int, target: str) -> None:
+    """Load lines that no stream follows as version ``number`` of the orders; loading them again replaces it."""
+    versions.append(order_csv.good_order_rows(lines), f"{target}/orders", number)
+
+
 def _columns(spark: SparkSession, parse):
     """The schema of what ``parse`` makes of lines."""
     return parse(spark.createDataFrame([], ORDER_CSV_LINES)).schema
