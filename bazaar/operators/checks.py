@@ -18,7 +18,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StringType
 
+from bazaar.functions import pack_id
 from bazaar.operators.profiling import orphan_rows
 
 
@@ -137,7 +139,13 @@ def _key_counts(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def _packed(df: DataFrame, columns) -> DataFrame:
+    """``df`` with text in ``columns`` packed, for counts that need only tell keys apart."""
+    return df.withColumns({c: pack_id(c) for c in columns if df.schema[c].dataType == StringType()})
+
+
 def _grouped_failures(df: DataFrame, ck: Check) -> DataFrame:
+    df = _packed(df, ck.columns)
     if ck.kind == "unique":
         violations = _key_counts(df, ck.columns[0]).where(F.col("n_records") > 1)
     else:
@@ -163,7 +171,7 @@ def _relationship_failures(child: DataFrame, ck: Check, parent: DataFrame,
              .unionByName(parent.where(F.col(ck.parent_field).isNotNull())
                           .select(F.col(ck.parent_field).alias("__k"), F.lit(0).alias("__c"),
                                   F.lit(1).alias("__p"))))
-    per_key = sides.groupBy("__k").agg(F.sum("__c").alias("__c"), F.sum("__p").alias("__p"))
+    per_key = _packed(sides, ["__k"]).groupBy("__k").agg(F.sum("__c").alias("__c"), F.sum("__p").alias("__p"))
     entries = [F.struct(F.lit(ck.model).alias("model"), F.lit(ck.kind).alias("check_name"),
                         F.lit(ck.column_name).alias("column_name"),
                         F.coalesce(F.sum(F.when(F.col("__p") == 0, F.col("__c"))), F.lit(0))

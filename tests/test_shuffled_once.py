@@ -5,7 +5,10 @@ import tempfile
 from pyspark.sql import Window, functions as F
 
 from bazaar.operators import dependencies, incremental, reports
+from bazaar.functions import pack_id, unpack_id
 from bazaar.operators.checks import Check
+from bazaar.sources import versions
+from bazaar.sources.sinks import publish_table, run_folder
 
 
 def test_rules_that_a_part_of_the_rows_refutes_are_not_counted_on_all(spark, monkeypatch):
@@ -44,3 +47,32 @@ def test_previous_row_joins_only_in_hot_groups(spark, monkeypatch):
     found = reports.previous_in_group(rows, "person", "day", "key")
     assert "Join" in found._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r) for r in found.select("key", "prev_key").collect()} == expected
+
+
+def test_packed_ids_take_half_the_room_and_come_back_as_they_were(spark):
+    texts = [None, "", "0", "ff", "0f", "f", "FF", "Ab", "order-7", "são", "é" * 8, "a" * 15, "0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "ff" * 16, " 00", "00"]
+    rows = spark.createDataFrame([(t, t) for t in texts], "text string, id string").withColumn("id", pack_id("id"))
+    found = rows.select("text", F.length("id").alias("n"), "id", unpack_id("id").alias("back")).collect()
+    assert [r.back for r in found] == texts and len({None if r.id is None else bytes(r.id) for r in found}) == len(texts)
+    assert {r.text: r.n for r in found}["0123456789abcdef" * 2] == 17
+
+
+def test_newest_rows_shuffle_old_rows_once_and_the_last_version_not_at_all(spark):
+    path, schema = run_folder(spark, "newest"), spark.createDataFrame([], "k string, n int, v string").schema
+    for rows in ([("0a", 1, "x"), ("0a", 1, "y"), ("b", 1, "x"), ("b", 2, "x"), (None, 1, "x")], [("0a", 1, "z"), ("c", 1, None)], [("b", 2, "q"), ("b", 2, "q"), (None, 1, "q")]):
+        versions.append(spark.createDataFrame(rows, schema), path)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = versions.read_newest(spark, path, schema, ["k", "n"])
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [("0a", 1, "z"), ("b", 1, "x"), ("b", 2, "q"), ("b", 2, "q"), ("c", 1, None)]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_stored_tables_are_compressed_well(spark):
+    path = run_folder(spark, "stored")
+    versions.append(spark.range(9), f"{path}/versions")
+    stored = [publish_table(spark.range(9), f"{path}/table"), spark.read.parquet(f"{path}/versions/0")]
+    assert all(".zstd." in name for table in stored for name in table.inputFiles())
