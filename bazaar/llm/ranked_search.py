@@ -1,11 +1,11 @@
 """Exact ranked search of texts with texts: BM25 over inverted indexes with block maxima.
 
-Every shard holds an inverted index of its documents, cut into blocks, with the largest
-contribution of each word in each block. A query adds those up to bound the score of any document
-in a block. It reads the most promising blocks first, leaves out frequent words that can't lift a
-document to the best so far, and looks those up only in blocks where a document may still
-get there. Word frequencies and lengths are those of the whole corpus, so the answers
-of the shards merge into exactly the ranking that one index would give.
+Every shard holds an inverted index of its documents, cut into blocks. The commonest words are also
+kept as a table of what they add to each document, with the largest value in each block. Queries are
+answered in groups: the lists of their rarer words are summed first, and with the block maxima of the common
+words they bound the score of any document in a block. Each query reads its most promising blocks first,
+and then only those where a document may still get among the best. Word frequencies and lengths are those of
+the whole corpus, so the answers of the shards merge into exactly the ranking that one index would give.
 """
 
 from collections.abc import Iterator
@@ -19,10 +19,15 @@ from bazaar.llm.storage import Workspace
 from bazaar.llm.text_arrays import LETTERS_DIGITS, text_slices, word_hashes, words_of
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS = 16_384
+#: A shard's documents, and the words in them: fewer documents share a shard where texts are long.
+SHARD_DOCUMENTS, SHARD_WORDS = 8192, 8_000_000
 BLOCK = 128
-#: Blocks that a query reads before it leaves out any word.
-FIRST_BLOCKS = 4
+#: Words of a shard whose values are kept for every document.
+COMMON_WORDS = 256
+#: Blocks that a query reads before it leaves out any.
+FIRST_BLOCKS = 6
+#: Queries that are answered together, and those that a task is handed at a time.
+GROUP, PACK = 128, 2048
 #: Distinct words that a task counts before it hands their document counts on.
 COUNTED_WORDS = 2_000_000
 
@@ -92,94 +97,81 @@ class BlockIndex:
         terms, docs, counts = terms[order], _narrow(docs[order]), _narrow(counts[order])
         del order
         names, at = np.unique(terms, return_index=True)
-        self.held = ids[place], lengths[place], names, np.append(at, len(terms)), np.diff(docs, prepend=docs[:1]), counts, docs[:1], mean_length
-        self.__setstate__(self.held)
+        self.__setstate__((ids[place], lengths[place], names, np.append(at, len(terms)), np.diff(docs, prepend=docs[:1]), counts, docs[:1], mean_length))
 
     def __getstate__(self) -> tuple:
         """What documents hold: all else follows from it, and takes several times the room."""
         return self.held
 
     def __setstate__(self, held: tuple) -> None:
-        self.ids, lengths, self.terms, at, steps, counts, first, mean_length = held
+        self.held = held
+        self.ids, lengths, self.terms, self.at, steps, counts, first, mean_length = held
         # Steps between documents pack better than their numbers; a step back wraps around, and so does its sum.
         self.docs = np.cumsum(steps, dtype=steps.dtype)
         self.docs += first.sum(dtype=steps.dtype)
         self.parts = (K1 * (1 - B + B * lengths / mean_length))[self.docs]
         self.parts += counts
         np.divide(counts * (K1 + 1), self.parts, out=self.parts)
-        block = self.docs // BLOCK
-        opens = np.ones(len(block), bool)
-        opens[1:] = block[1:] != block[:-1]
-        opens[at[:-1]] = True
-        new = np.flatnonzero(opens)
-        self.starts = np.append(new, len(block))  # of each word in each block
-        self.blocks = block[new]
-        self.most = np.maximum.reduceat(self.parts, new) if len(new) else np.zeros(0)
-        self.at = np.searchsorted(self.starts, at)
-
-    def _sums(self, entries: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """What some words in some blocks add to the score of each document."""
-        postings, size = _ranges(self.starts[entries], self.starts[entries + 1])
-        parts = self.parts[postings]
-        parts *= np.repeat(weight, size)
-        return np.bincount(self.docs[postings], parts, len(self.ids))
-
-    def search(self, own_id: int, terms: np.ndarray, weights: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best documents but ``own_id``, best first, then by id."""
-        place = np.searchsorted(self.terms, terms)
-        known = np.flatnonzero(self.terms.take(place, mode="clip") == terms) if len(self.terms) else []
-        if not len(known):
-            return np.zeros(0, np.int64), np.zeros(0)
+        common = np.argsort(-np.diff(self.at), kind="stable")[:COMMON_WORDS]
+        self.row = np.full(len(self.terms), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.table = np.zeros((-(-len(self.ids) // BLOCK), len(common), BLOCK))
+        for row, (start, end) in enumerate(zip(self.at[common].tolist(), self.at[common + 1].tolist())):
+            block, place = np.divmod(self.docs[start:end], BLOCK)
+            self.table[block, row, place] = self.parts[start:end]
+        self.most = self.table.max(2).T
+
+    def search(self, own_ids: list[int], asked: list[tuple[np.ndarray, np.ndarray]], wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best documents for some queries, each given by its words and their weights, but those with its own id.
+
+        Returns the query's id, the document's id and the score, best first for each query, then by id.
+        """
+        blocks = len(self.table)
+        sums = np.full((len(asked), blocks * BLOCK), -np.inf)
+        common = np.zeros((len(asked), self.table.shape[1]))
+        # Words are looked up in their order, which reads the vocabulary once for all queries.
+        terms, weights = (np.concatenate(x) for x in zip(*asked))
+        order = np.argsort(terms)
+        place = np.empty(len(terms), np.int64)
+        place[order] = np.searchsorted(self.terms, terms[order])
+        known = np.flatnonzero(self.terms.take(place, mode="clip") == terms) if len(self.terms) else np.zeros(0, np.int64)
+        query = np.repeat(np.arange(len(asked)), [len(x[0]) for x in asked])[known]
         place, weights = place[known], weights[known]
-        entries, size = _ranges(self.at[place], self.at[place + 1])
-        weight, block = np.repeat(weights, size), self.blocks[entries]
-        most = weight * self.most[entries]
-        count = -(-len(self.ids) // BLOCK)
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-
-        def least() -> float:
-            """Score that a document needs to be among the best."""
-            return scores[-1] - 1e-6 if len(ids) == wanted else 0.0
-
-        def keep(sums: np.ndarray, rows: np.ndarray) -> None:
-            nonlocal ids, scores
-            rows = rows[(sums[rows] > least()) & (self.ids[rows] != own_id)]
-            ids, scores = np.append(ids, self.ids[rows]), np.append(scores, np.round(sums[rows], 9))
-            best = np.lexsort((ids, -scores))[:wanted]
-            ids, scores = ids[best], scores[best]
-
-        # The most promising blocks, read whole, set the score to beat.
-        bound = np.bincount(block, most, count)
-        first = np.zeros(count, bool)
-        first[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
-        sums = self._sums(entries[first[block]], weight[first[block]])
-        keep(sums, np.flatnonzero(sums))
-
-        # Frequent words that can't reach that score together are left out until a document needs them.
-        opening = np.cumsum(size) - size
-        postings = self.starts[self.at[place + 1]] - self.starts[self.at[place]]
-        highest = np.maximum.reduceat(most, opening)
-        by_use = np.argsort(-postings / highest, kind="stable")
-        spared = np.zeros(len(place), bool)
-        spared[by_use[np.cumsum(highest[by_use]) < least()]] = True
-        spared = np.repeat(spared, size)
-        # Blocks whose bound is below that score are never read.
-        rest = ~spared & ~first[block] & (bound[block] > least())
-        sums = self._sums(entries[rest], weight[rest])
-        block_of = np.arange(len(self.ids)) // BLOCK
-        ceiling = sums + np.bincount(block[spared], most[spared], count)[block_of]
-        ceiling[first[block_of] | (sums == 0)] = -1
-        best_in_block = np.maximum.reduceat(ceiling, np.arange(0, len(self.ids), BLOCK))
-        order = np.argsort(-best_in_block, kind="stable")
-        rank = np.argsort(order)[block]
-        done, step = 0, FIRST_BLOCKS
-        while done < count and best_in_block[order[done]] > max(0.0, least()):
-            now = spared & (rank >= done) & (rank < done + step)
-            rows = (order[done:done + step, None] * BLOCK + np.arange(BLOCK)).ravel()
-            rows = rows[rows < len(self.ids)]
-            keep(sums + self._sums(entries[now], weight[now]), rows[ceiling[rows] > max(0.0, least())])
-            done, step = done + step, step * 2
-        return ids, scores
+        row = self.row[place]
+        common[query[row >= 0], row[row >= 0]] = weights[row >= 0]
+        query, place, weights = query[row < 0], place[row < 0], weights[row < 0]
+        starts, ends, border = self.at[place], self.at[place + 1], np.searchsorted(query, np.arange(len(asked) + 1)).tolist()
+        for i, (own_id, a, b) in enumerate(zip(own_ids, border[:-1], border[1:])):
+            postings, size = _ranges(starts[a:b], ends[a:b])
+            parts = self.parts[postings]
+            parts *= np.repeat(weights[a:b], size)
+            sums[i, :len(self.ids)] = np.bincount(self.docs[postings], parts, len(self.ids))
+            sums[i, :len(self.ids)][self.ids == own_id] = -np.inf
+        sums = sums.reshape(len(asked), blocks, BLOCK)
+        ceiling = sums.max(2) + common @ self.most
+
+        def add_common(wants: np.ndarray) -> None:
+            """Complete the scores in the blocks that each query wants."""
+            for block in np.flatnonzero(wants.any(0)).tolist():
+                rows = np.flatnonzero(wants[:, block])
+                sums[rows, block] += common[rows] @ self.table[block]
+
+        # The most promising blocks set the score to beat. Blocks whose bound is below it are never read.
+        first = np.argsort(-ceiling, axis=1, kind="stable")[:, :FIRST_BLOCKS]
+        read = np.zeros(ceiling.shape, bool)
+        np.put_along_axis(read, first, True, 1)
+        add_common(read)
+        scores = np.take_along_axis(sums, first[:, :, None], 1).reshape(len(asked), -1)
+        least = np.zeros(len(asked))
+        if scores.shape[1] >= wanted:
+            least = np.maximum(0, np.partition(scores, -wanted, 1)[:, -wanted] - 1e-6)
+        rest = ~read & (ceiling > least[:, None])
+        add_common(rest)
+        query, block, place = np.nonzero((sums > least[:, None, None]) & (read | rest)[:, :, None])
+        ids, scores = self.ids[block * BLOCK + place], np.round(sums[query, block, place], 9)
+        best = np.lexsort((ids, -scores, query))
+        best = best[np.arange(len(best)) - np.searchsorted(query, query) < wanted]
+        return np.asarray(own_ids, np.int64)[query[best]], ids[best], scores[best]
 
 
 def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -231,12 +223,13 @@ def ranked_search(documents: DataFrame, queries: DataFrame, wanted: int = 10) ->
 
     def answer(index: BlockIndex, batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
-        for own_id, terms, held in zip(*(batch.column(x).to_pylist() for x in ("doc_id", "terms", "texts"))):
-            held = np.frombuffer(held, np.float64)
-            ids, scores = index.search(own_id, np.frombuffer(terms, np.int64), np.log1p((texts - held + 0.5) / (held + 0.5)), wanted)
-            found.append((np.full(len(ids), own_id), ids, scores))
+        for start in range(0, batch.num_rows, GROUP):
+            own_ids, *asked = (batch.column(x).slice(start, GROUP).to_pylist() for x in ("doc_id", "terms", "texts"))
+            held = [np.frombuffer(x, np.float64) for x in asked[1]]
+            found.append(index.search(own_ids, [(np.frombuffer(x, np.int64), np.log1p((texts - n + 0.5) / (n + 0.5))) for x, n in zip(asked[0], held)], wanted))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["query_id", "doc_id", "score"])
 
-    answers = search_shards(
-        documents, listed, SHARD_DOCUMENTS, _read, lambda parts: BlockIndex(parts, max(1.0, words / max(1, texts))), answer, "query_id long, doc_id long, score double")
+    mean_length = max(1.0, words / max(1, texts))
+    answers = search_shards(documents, listed, max(1, min(SHARD_DOCUMENTS, int(SHARD_WORDS / mean_length))), _read, lambda parts: BlockIndex(parts, mean_length), answer,
+                            "query_id long, doc_id long, score double", PACK)
     return best_of_all(answers, "query_id", [F.desc("score"), "doc_id"], wanted).select("query_id", "rank", "doc_id", "score")

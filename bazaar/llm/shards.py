@@ -19,18 +19,13 @@ from bazaar.llm.storage import Workspace
 PACK = 4096
 
 
-def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        packs = [pickle.dumps(pa.Table.from_batches([batch.slice(at, PACK)]).combine_chunks()) for at in range(0, batch.num_rows, PACK)]
-        yield pa.RecordBatch.from_arrays([pa.array(packs, pa.binary())], ["pack"])
-
-
 def search_shards(rows: DataFrame, queries: DataFrame, shard_rows: int, read: Callable[[pa.RecordBatch], object], index: Callable[[list], object],
-                  answer: Callable[[object, pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+                  answer: Callable[[object, pa.RecordBatch], pa.RecordBatch], schema: str, pack_queries: int = PACK) -> DataFrame:
     """Answer all queries on all shards.
 
     ``rows`` have an id first. ``read`` takes what an index needs from a batch of rows, and ``index`` makes one, which
     can be pickled, of all that was read in a shard; ``answer`` gives a batch of queries' answers from it, with ``schema``.
+    A task holds an index and ``pack_queries`` queries at a time.
     """
     work = Workspace(rows.sparkSession, "shards")
     shards = -(-rows.count() // shard_rows) or 1  # each is a partition of its own
@@ -40,6 +35,11 @@ def search_shards(rows: DataFrame, queries: DataFrame, shard_rows: int, read: Ca
         if parts:
             yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.array([zlib.compress(pickle.dumps(index(parts)), 1)], pa.binary())], ["shard", "index"])
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packs = [pickle.dumps(pa.Table.from_batches([batch.slice(at, pack_queries)]).combine_chunks()) for at in range(0, batch.num_rows, pack_queries)]
+            yield pa.RecordBatch.from_arrays([pa.array(packs, pa.binary())], ["pack"])
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, built = None, None
         for batch in batches:
@@ -53,7 +53,7 @@ def search_shards(rows: DataFrame, queries: DataFrame, shard_rows: int, read: Ca
     shard = F.pmod(F.xxhash64(rows.columns[0]), F.lit(shards)).cast("int")
     indexes = work.store(rows.repartitionById(shards, shard).mapInArrow(indexed, "shard string, index binary"))
     queries = work.store(queries)
-    packs = work.store(queries.repartition(-(-queries.count() // PACK) or 1).mapInArrow(_packs, "pack binary"))
+    packs = work.store(queries.repartition(-(-queries.count() // pack_queries) or 1).mapInArrow(packed, "pack binary"))
     return indexes.hint("shuffle_replicate_nl").crossJoin(packs).mapInArrow(search, schema)
 
 

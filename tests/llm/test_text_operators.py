@@ -123,6 +123,31 @@ def test_ranked_search_matches_plain_scoring(documents, texts):
         assert found[q] == [(d, round(s, 6)) for d, s in best]
 
 
+def test_ranked_search_reads_many_blocks_with_copies(spark):
+    rng = random.Random(5)
+    texts = [words(rng, rng.randint(3, 60), 3000) for _ in range(1500)]
+    texts[700:1100] = [texts[0]] * 400
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(list)
+    for r in ranked_search.ranked_search(table, table.where("doc_id % 50 = 0")).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.doc_id, round(r.score, 6)))
+    split = [Counter(t.split()) for t in texts]
+    held, mean = Counter(w for c in split for w in c), sum(c.total() for c in split) / len(split)
+    for q in range(0, len(texts), 50):
+        scores = {d: sum(math.log1p((len(texts) - held[w] + .5) / (held[w] + .5)) * c[w] * 2.2 / (c[w] + 1.2 * (.25 + .75 * c.total() / mean))
+                         for w in split[q] if w in c) for d, c in enumerate(split) if d != q}
+        best = sorted(((d, round(s, 9)) for d, s in scores.items() if s > 0), key=lambda x: (-x[1], x[0]))[:10]
+        assert found[q] == [(d, round(s, 6)) for d, s in best]
+
+
+def test_long_texts_share_a_shard_with_fewer(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(ranked_search, "search_shards", lambda *given: asked.append(given) or search_shards(*given))
+    table = spark.range(40).selectExpr("id AS doc_id", "repeat(concat('w', id % 7, ' '), 20000) AS text")
+    assert ranked_search.ranked_search(table, table.where("doc_id = 0")).count() == 5
+    assert asked[0][2] * 20_000 <= 10_000_000
+
+
 def test_nearest_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 24))
