@@ -4,8 +4,8 @@ Each ``check_*`` function returns the violations as a DataFrame; a check
 passes when it is empty. ``check_results`` evaluates a whole suite into one small
 result table with one row per check:
 
-* not-null and range checks of one table are counted in one aggregate, and
-  accepted-values checks group only the rows that fail one;
+* not-null, range and accepted-values checks of one table share one scan, and
+  only the rows that fail one are counted;
 * uniqueness checks are one grouped count each (partial aggregation on the
   map side, so a hot key costs no more than any other);
 * relationship checks group child and parent keys together in one count per
@@ -113,25 +113,26 @@ def _counted(rows: DataFrame, model: str, checks, counts) -> DataFrame:
 
 
 def _row_failures(df: DataFrame, model: str, checks) -> DataFrame:
-    """Failing rows of the not-null and range checks of one table, from one scan."""
-    fails = [F.col(ck.columns[0]).isNull() if ck.kind == "not_null"
-             else ~_in_range(ck.columns[0], ck.lo, ck.hi, ck.inclusive) for ck in checks]
-    return _counted(df, model, checks, [F.count_if(f) for f in fails])
+    """Failures of the not-null, range and accepted-values checks of one table, from one scan.
 
-
-def _unlisted_values(df: DataFrame, model: str, checks) -> DataFrame:
-    """Distinct unlisted values of the accepted-values checks of one table, from one scan.
-
-    Only rows that fail a check are looked at further, as (check, value) pairs with
-    partial aggregation, so a value that fails on every row still sends one row per
-    partition through the shuffle.
+    Only rows that fail a check are looked at further, so Parquet skips stored parts
+    whose statistics show none. They are counted as (check, value) pairs with partial
+    aggregation: a check that fails on every row still sends one row per partition
+    and value through the shuffle. Not-null and range checks count rows and have no
+    value; accepted-values checks count distinct values.
     """
-    fails = [~_accepted(ck.columns[0], ck.values) for ck in checks]
-    pairs = F.array(*[F.when(f, F.struct(F.lit(i).alias("i"), F.col(ck.columns[0]).cast("string").alias("v")))
-                      for i, (ck, f) in enumerate(zip(checks, fails))])
-    distinct = (df.where(reduce(Column.__or__, fails)).select(F.explode(pairs).alias("e"))
-                .where(F.col("e").isNotNull()).select("e.i", "e.v").distinct())
-    return _counted(distinct, model, checks, [F.count_if(F.col("i") == i) for i in range(len(checks))])
+    by_value = [ck.kind == "accepted_values" for ck in checks]
+    fails = [~_accepted(ck.columns[0], ck.values) if distinct
+             else F.col(ck.columns[0]).isNull() if ck.kind == "not_null"
+             else ~_in_range(ck.columns[0], ck.lo, ck.hi, ck.inclusive) for ck, distinct in zip(checks, by_value)]
+    values = [F.col(ck.columns[0]).cast("string") if distinct else F.lit(None).cast("string")
+              for ck, distinct in zip(checks, by_value)]
+    pairs = F.array(*[F.when(f, F.struct(F.lit(i).alias("i"), v.alias("v"))) for i, (f, v) in enumerate(zip(fails, values))])
+    failed = (df.where(reduce(Column.__or__, fails)).select(F.explode(pairs).alias("e"))
+              .where(F.col("e").isNotNull()).groupBy("e.i", "e.v").agg(F.count(F.lit(1)).alias("n")))
+    return _counted(failed, model, checks, [
+        F.count_if(F.col("i") == i) if distinct else F.coalesce(F.sum(F.when(F.col("i") == i, F.col("n"))), F.lit(0))
+        for i, distinct in enumerate(by_value)])
 
 
 def _key_counts(df: DataFrame, column: str) -> DataFrame:
@@ -198,10 +199,9 @@ def check_results(tables: dict, checks) -> DataFrame:
     fused_unique = set()
     for model, cks in by_model.items():
         df = tables[model]
-        for kinds, count in ((("not_null", "accepted_range"), _row_failures), (("accepted_values",), _unlisted_values)):
-            own = [ck for ck in cks if ck.kind in kinds]
-            if own:
-                parts.append(count(df, model, own))
+        own = [ck for ck in cks if ck.kind in ("not_null", "accepted_range", "accepted_values")]
+        if own:
+            parts.append(_row_failures(df, model, own))
         for ck in cks:
             if ck.kind != "relationships":
                 continue

@@ -6,7 +6,7 @@ from pyspark.sql import Window, functions as F
 
 from bazaar.operators import dependencies, incremental, reports
 from bazaar.functions import pack_id, unpack_id
-from bazaar.operators.checks import Check
+from bazaar.operators.checks import Check, check_results
 from bazaar.sources import versions
 from bazaar.sources.sinks import publish_table, run_folder
 
@@ -36,6 +36,24 @@ def test_checks_of_a_batch_compute_each_table_once(spark):
     assert read.value == 100
 
 
+def test_checks_of_single_rows_share_one_pass_over_their_table(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, "a", 5), (None, "A", 5), (None, "A", -1), (1, None, None), (None, "", 9), (None, None, None)]
+    table = spark.createDataFrame(rows * 10, "k long, word string, n int").mapInArrow(counted, "k long, word string, n int")
+    checks = [Check("t", "not_null", ("k",)), Check("t", "accepted_values", ("word",), values=("a", "b")), Check("t", "not_null", ("word",)),
+              Check("t", "accepted_range", ("n",), lo=0, hi=8), Check("t", "accepted_range", ("k",), lo=0), Check("t", "accepted_values", ("k",), values=(2, 3))]
+    results = lambda table: [(r.check_name, r.column_name, r.failures, r.passed) for r in check_results({"t": table}, checks).collect()]
+    assert [r[2:] for r in results(table)] == [(40, False), (2, False), (20, False), (20, False), (0, True), (1, False)]
+    assert read.value == len(rows) * 10
+    assert results(table.limit(0)) == [(ck.kind, ck.column_name, 0, True) for ck in checks]
+
+
 def test_previous_row_joins_only_in_hot_groups(spark, monkeypatch):
     rows = spark.range(300).selectExpr("IF(id < 200, 'hot', concat('p', id % 30)) AS person", "id * 37 % 11 AS day", "id AS key")
     expected = {tuple(r) for r in rows.withColumn("prev", F.lag("key").over(Window.partitionBy("person").orderBy("day", "key"))).select("key", "prev").collect()}
