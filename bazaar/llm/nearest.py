op6_nearest_vectors: leaves of the tree meet many queries at once

Symptom: The search for nearest vectors took over 2,000 CPU seconds per GB of vectors, nearly all of it in Python.
Evidence: Over 51,282 vectors of 64 numbers and 513 queries, 35 of about 45 task seconds went into visiting leaves of 32 vectors, one query and one leaf at a time. Three more passes turned every vector into a Python list, one of them only to count rows.
Fix: A query's first eight leaves give it a distance to beat. Each further leaf then meets all queries that may still visit it in one matrix product, and only vectors that may be near enough are verified exactly. Leaves, stopping rule and answers stay the same. Vectors stay Arrow arrays, and floats are widened only where distances are measured.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 257 -> 153 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6251 -> 505 s, shuffle 0.31 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.28 GB, longest task 296 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 229 -> 147 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -7,17 +7,22 @@ search of a shard ends once a closer vector, still unseen, would have had to pro
 away than the chi-square distribution makes likely.
 """
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from bazaar.llm.shards import best_of_all, search_shards
 
 PROJECTIONS = 8  # an even number, for which the distribution function is a finite sum
 LEAF = 32
 SHARD_VECTORS = 16_384
+#: Leaves that give a query a distance to beat, before the others are visited by many queries at once.
+FIRST_LEAVES = 8
+QUERIES_AT_ONCE = 128
+#: More than what rounding can change in a distance, as a part of the lengths it is made of.
+ROUNDING = 1e-9
 #: The search ends when a closer vector would have been seen with this probability.
 CONFIDENCE = 0.97
 
@@ -40,66 +45,106 @@ def _limit() -> float:
 
 
 class ProjectedTree:
-    """Vectors of one length, with equal ones held once, and a kd-tree over their projections."""
+    """Vectors of one length, with equal ones held once, and a kd-tree over their projections.
+
+    The vectors lie in the order of the tree's leaves. A query visits leaves by their gap, which tells how far
+    outside the leaf's box it is projected.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, wanted: int):
         order = np.argsort(ids, kind="stable")
-        self.vectors, group = np.unique(vectors[order], axis=0, return_inverse=True)
+        vectors, group = np.unique(vectors[order], axis=0, return_inverse=True)
         by_group = np.argsort(group.ravel(), kind="stable")
-        self.ids, self.starts = ids[order][by_group], np.searchsorted(group.ravel()[by_group], np.arange(len(self.vectors) + 1))
+        self.ids, self.starts = ids[order][by_group], np.searchsorted(group.ravel()[by_group], np.arange(len(vectors) + 1))
         self.wanted, self.limit = wanted, _limit()
         self.directions = np.random.default_rng(vectors.shape[1]).normal(size=(vectors.shape[1], PROJECTIONS))
-        points = self.vectors @ self.directions
-        self.low, self.high, self.below, self.members = [], [], [], []
-        self._split(points, np.arange(len(points)))
-
-    def _split(self, points: np.ndarray, rows: np.ndarray) -> int:
-        """Add the node of these rows and all below it; returns its number."""
-        node, own = len(self.low), points[rows]
-        self.low.append(own.min(0))
-        self.high.append(own.max(0))
-        self.below.append(None)
-        self.members.append(rows)
-        if len(rows) > LEAF:
-            widest = int(np.argmax(self.high[node] - self.low[node]))
-            halves = np.argpartition(own[:, widest], len(rows) // 2)
-            self.members[node] = None
-            self.below[node] = (self._split(points, rows[halves[:len(rows) // 2]]), self._split(points, rows[halves[len(rows) // 2:]]))
-        return node
-
-    def _gap(self, node: int, point: np.ndarray) -> float:
-        outside = np.maximum(0, np.maximum(self.low[node] - point, point - self.high[node]))
-        return float(outside @ outside)
-
-    def search(self, own_id: int, vector: np.ndarray) -> list[tuple[float, int]]:
-        """Nearest vectors but the one with ``own_id``: (distance, id), nearest first, then by id."""
-        point = vector @ self.directions
-        queue, best = [(self._gap(0, point), 0)], []
-        while queue:
-            gap, node = heapq.heappop(queue)
-            if len(best) == self.wanted and gap > self.limit * best[-1][0] ** 2:
+        points = vectors @ self.directions
+        leaves = self._split(points, np.arange(len(points)))
+        self.low, self.high = (np.array([end(points[rows], axis=0) for rows in leaves]) for end in (np.min, np.max))
+        self.groups, self.ends = np.concatenate(leaves), np.cumsum([0, *map(len, leaves)])
+        self.leaf_of = np.repeat(np.arange(len(leaves)), np.diff(self.ends))
+        self.vectors = vectors[self.groups]
+        self.squares = (self.vectors ** 2).sum(1)
+
+    def _split(self, points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+        """The leaves that these rows are dealt to."""
+        if len(rows) <= LEAF:
+            return [rows]
+        own = points[rows]
+        halves = np.argpartition(own[:, int(np.argmax(np.ptp(own, axis=0)))], len(rows) // 2)
+        return self._split(points, rows[halves[:len(rows) // 2]]) + self._split(points, rows[halves[len(rows) // 2:]])
+
+    def _gaps(self, query: np.ndarray) -> np.ndarray:
+        point = query @ self.directions
+        return (np.maximum(0, np.maximum(self.low - point, point - self.high)) ** 2).sum(1)
+
+    def _rows(self, leaves: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.arange(self.ends[leaf], self.ends[leaf + 1]) for leaf in leaves])
+
+    def _distances(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.sqrt(((self.vectors[rows] - query) ** 2).sum(1))
+
+    def _nearest(self, own_id: int, rows: np.ndarray, distances: np.ndarray) -> list[tuple[float, int]]:
+        found = []
+        for k in np.argsort(distances, kind="stable"):
+            if distances[k] > self._to_beat(found):
                 break
-            if self.below[node]:
-                for child in self.below[node]:
-                    heapq.heappush(queue, (self._gap(child, point), child))
-                continue
-            rows = self.members[node]
-            distances = np.sqrt(((self.vectors[rows] - vector) ** 2).sum(1))
-            most = best[-1][0] if len(best) == self.wanted else np.inf
-            near = [(float(distances[k]), int(i)) for k in np.flatnonzero(distances <= most)
-                    for i in self._nearest_ids(rows[k], own_id)]
-            if near:
-                best = sorted(best + near)[:self.wanted]
-        return best
+            found += [(float(distances[k]), int(i)) for i in self._nearest_ids(self.groups[rows[k]], own_id)]
+        return sorted(found)[:self.wanted]
 
-    def _nearest_ids(self, row: int, own_id: int) -> list[int]:
+    def _to_beat(self, found: list[tuple[float, int]]) -> float:
+        return found[self.wanted - 1][0] if len(found) >= self.wanted else np.inf
+
+    def _nearest_ids(self, group: int, own_id: int) -> list[int]:
         """Ids of equal vectors: the smallest ones, as many as can be wanted."""
-        ids = self.ids[self.starts[row]:self.starts[row + 1]][:self.wanted + 1]
+        ids = self.ids[self.starts[group]:self.starts[group + 1]][:self.wanted + 1]
         return [i for i in ids.tolist() if i != own_id][:self.wanted]
 
+    def search(self, own_ids: list[int], queries: np.ndarray) -> list[list[tuple[float, int]]]:
+        """For each query the nearest vectors but those with its own id: (distance, id), nearest first, then by id.
+
+        Each leaf meets all queries that may still visit it at once, and a product of matrices leaves few of its
+        vectors to be verified.
+        """
+        gaps = np.array([self._gaps(query) for query in queries])
+        first = np.argsort(gaps, axis=1, kind="stable")[:, :FIRST_LEAVES]
+        met = [self._rows(leaves) for leaves in first]
+        to_beat = np.array([self._to_beat(self._nearest(i, rows, self._distances(query, rows))) for i, query, rows in zip(own_ids, queries, met)])
+        visits = gaps <= self.limit * to_beat[:, None] ** 2
+        np.put_along_axis(visits, first, False, axis=1)
+        least = (queries ** 2).sum(1) * (1 - ROUNDING) - to_beat ** 2 * (1 + ROUNDING)
+        askers, near = [np.repeat(np.arange(len(met)), [len(rows) for rows in met])], met
+        for leaf in np.flatnonzero(visits.any(0)):
+            asking, rows = np.flatnonzero(visits[:, leaf]), slice(self.ends[leaf], self.ends[leaf + 1])
+            too_far = least[asking, None] + self.squares[rows] * (1 - ROUNDING) > 2 * (queries[asking] @ self.vectors[rows].T)
+            asker, row = np.nonzero(~too_far)
+            askers.append(asking[asker])
+            near.append(row + rows.start)
+        askers, near = np.concatenate(askers), np.concatenate(near)
+        near = np.split(near[np.argsort(askers, kind="stable")], np.cumsum(np.bincount(askers, minlength=len(queries)))[:-1])
+        return [self._verified(*x) for x in zip(own_ids, queries, gaps, near)]
+
+    def _verified(self, own_id: int, query: np.ndarray, gaps: np.ndarray, rows: np.ndarray) -> list[tuple[float, int]]:
+        """The nearest of these rows that a visit of one leaf after the other finds before it may end."""
+        distances = self._distances(query, rows)
+        best = self._nearest(own_id, rows, distances)
+        most = self._to_beat(best)
+        if gaps[self.leaf_of[rows[distances <= most]]].max() <= self.limit * most ** 2:
+            return best
+        best = []
+        for leaf in np.argsort(gaps, kind="stable"):
+            if gaps[leaf] > self.limit * self._to_beat(best) ** 2:
+                break
+            rows = self._rows([leaf])
+            best = sorted(best + self._nearest(own_id, rows, self._distances(query, rows)))[:self.wanted]
+        return best
 
-def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
-    return np.frombuffer(b"".join(vectors.to_pylist()), np.float64).reshape(-1, size)
+
+def _by_length(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors (one per row of a matrix) for each length of vectors."""
+    ids, vectors = rows.column("vec_id").to_numpy(), rows.column("vector").combine_chunks()
+    lengths = pc.list_value_length(vectors).to_numpy()
+    return {int(n): (ids[lengths == n], vectors.filter(pa.array(lengths == n)).flatten().to_numpy().astype(np.float64).reshape(-1, n)) for n in np.unique(lengths)}
 
 
 def nearest_neighbours(embeddings: DataFrame, is_query, wanted: int = 10) -> DataFrame:
@@ -114,26 +159,19 @@ def nearest_neighbours(embeddings: DataFrame, is_query, wanted: int = 10) -> Dat
     vector = F.col("embedding").cast("array<double>")
     fit = (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
 
-    def packed(batches):
-        for batch in batches:
-            column = batch.column(2)
-            rows = [np.array(x, np.float64).tobytes() for x in column.to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.binary())], ["vec_id", "asks", "vector"])
-
-    vectors = (embeddings.where(F.coalesce(fit, F.lit(False))).select(F.col("vec_id").cast("long"), F.coalesce(is_query, F.lit(False)).alias("asks"), vector.alias("vector"))
-               .mapInArrow(packed, "vec_id long, asks boolean, vector binary"))
+    # Floats take half the room of doubles, which they become where distances are measured.
+    stored = F.col("embedding") if embeddings.schema["embedding"].dataType in (ArrayType(FloatType()), ArrayType(FloatType(), False)) else vector
+    vectors = embeddings.where(F.coalesce(fit, F.lit(False))).select(F.col("vec_id").cast("long"), F.coalesce(is_query, F.lit(False)).alias("asks"), stored.alias("vector"))
 
     def index(batches: list[pa.RecordBatch]) -> dict[int, ProjectedTree]:
-        rows = pa.Table.from_batches(batches)
-        ids, held = rows.column("vec_id").to_numpy(), rows.column("vector").combine_chunks()
-        sizes = np.array([len(x.as_buffer()) for x in held]) // 8
-        return {int(n): ProjectedTree(ids[sizes == n], _matrix(held.filter(pa.array(sizes == n)), int(n)), wanted) for n in np.unique(sizes)}
+        return {n: ProjectedTree(ids, matrix, wanted) for n, (ids, matrix) in _by_length(pa.Table.from_batches(batches)).items()}
 
     def answer(trees: dict[int, ProjectedTree], queries: pa.RecordBatch) -> pa.RecordBatch:
         found = []
-        for own_id, raw in zip(queries.column("vec_id").to_pylist(), queries.column("vector").to_pylist()):
-            vector = np.frombuffer(raw, np.float64)
-            found += [(own_id, i, d) for d, i in (trees[len(vector)].search(own_id, vector) if len(vector) in trees else [])]
+        for n, (ids, matrix) in _by_length(pa.Table.from_batches([queries])).items():
+            for at in range(0, len(ids) if n in trees else 0, QUERIES_AT_ONCE):
+                some = ids[at:at + QUERIES_AT_ONCE].tolist()
+                found += [(own_id, i, d) for own_id, best in zip(some, trees[n].search(some, matrix[at:at + QUERIES_AT_ONCE])) for d, i in best]
         return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                                           ["query_id", "vec_id", "score"])
 

@@ -168,6 +168,40 @@ def test_nearest_neighbours_recall_and_odd_vectors(spark):
     assert [i for i, _ in found[500]] == list(range(501, 511))
 
 
+def test_queries_visit_leaves_together_and_find_what_each_finds_alone(monkeypatch):
+    rng = np.random.default_rng(5)
+    flat = rng.normal(size=(3000, 2)) @ rng.normal(size=(2, 20))
+    cases = [(rng.normal(size=(3000, 20)), 1), (flat, 1), (rng.integers(0, 3, size=(3000, 6)).astype(float), 3), (flat[:4], 1)]
+    measure, verified = nearest.ProjectedTree._distances, []
+    for vectors, same_id in cases:
+        ids, asked = np.arange(len(vectors)) // same_id, range(0, len(vectors), 25)
+        tree = nearest.ProjectedTree(ids, vectors, 10)
+        with monkeypatch.context() as counted:
+            counted.setattr(nearest.ProjectedTree, "_distances", lambda self, query, rows: verified.append(len(rows)) or measure(self, query, rows))
+            found = tree.search(ids[asked].tolist(), vectors[asked])
+        assert sum(verified) < max(len(asked) * len(vectors) / 3, 50)
+        verified.clear()
+        for own_id, query, best in zip(ids[asked], vectors[asked], found):
+            gaps, alone = tree._gaps(query), []
+            for leaf in np.argsort(gaps, kind="stable"):
+                if len(alone) == 10 and gaps[leaf] > tree.limit * alone[-1][0] ** 2:
+                    break
+                box = tree.vectors[tree.leaf_of == leaf]
+                alone += [(float(np.sqrt(((v - query) ** 2).sum())), int(i)) for v in box for i in ids[(vectors == v).all(1)] if i != own_id]
+                alone = sorted(alone)[:10]
+            assert [i for _, i in best] == [i for _, i in alone] and np.allclose([d for d, _ in best], [d for d, _ in alone], rtol=1e-12)
+
+
+def test_neighbours_of_floats_and_doubles_are_the_same(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i // 2 + 5 if i < 10 else i + 10, rng.normal(size=3 + i % 2).tolist()) for i in range(200)] + [(211, None), (212, [float("inf")] * 3), (213, [None] * 3)]
+    table = spark.createDataFrame([(i, v and [x and float(np.float32(x)) for x in v]) for i, v in rows], "vec_id long, embedding array<float>")
+    answers = lambda table: sorted(map(tuple, nearest.nearest_neighbours(table, F.col("vec_id") % 7 == 4).collect()))
+    found = answers(table)
+    assert found == answers(table.withColumn("embedding", F.col("embedding").cast("array<double>")))
+    assert {r[0] for r in found} == set(range(25, 210, 7)) and answers(table.limit(0)) == []
+
+
 def test_quality_of_unseen_documents(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(f"word{rng.randrange(900)}" + ("," if rng.random() < .1 else "") + ("$$$" if i % 3 == 0 else "") for _ in range(rng.randint(20, 300)))) for i in range(400)]
