@@ -94,3 +94,18 @@ def test_stored_tables_are_compressed_well(spark):
     versions.append(spark.range(9), f"{path}/versions")
     stored = [publish_table(spark.range(9), f"{path}/table"), spark.read.parquet(f"{path}/versions/0")]
     assert all(".zstd." in name for table in stored for name in table.inputFiles())
+
+
+def test_a_published_table_is_read_back_without_another_job(spark):
+    path, rows = run_folder(spark, "published"), [(1, None, "x"), (1, None, "x"), (None, [2.5, None], "")]
+    table = spark.createDataFrame(rows, "k int, parts array<double>, word string").coalesce(1)
+    spark.sparkContext.setJobGroup(path, "publish a table")
+    try:
+        stored = publish_table(table, f"{path}/table")
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(path)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1
+    assert stored.schema == spark.read.parquet(f"{path}/table").schema and sorted(map(str, map(tuple, stored.collect()))) == sorted(map(str, rows))
+    assert publish_table(table.limit(0), f"{path}/empty").collect() == []
+    assert publish_table(table, f"{path}/parts", ["word"]).columns == ["k", "parts", "word"]
